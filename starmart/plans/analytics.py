@@ -34,7 +34,6 @@ from starmart.operators.measures import final_avg, final_decimal, final_sum, mer
 from starmart.operators.ranking import top_k_with_rank
 
 DELIVERED = "delivered"
-ONE = F.lit(1)
 
 
 def delivered_rows(fact: DataFrame, status: str | None = DELIVERED) -> DataFrame:
@@ -63,12 +62,12 @@ def state_measures(fact: DataFrame, dim_customer: DataFrame, status: str | None
         *sum_parts("total_value", "v"), *sum_parts("review_score", "r")
     )
     per_customer = per_order.groupBy("customer_id").agg(
-        F.count(ONE).alias("orders"), *merge_parts("v"), *merge_parts("r")
+        F.count("*").alias("orders"), *merge_parts("v"), *merge_parts("r")
     )
     located = per_customer.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
     return located.groupBy("customer_state").agg(
         F.sum("orders").alias("order_count"),
-        F.count(ONE).alias("customer_count"),
+        F.count("*").alias("customer_count"),
         *merge_parts("v"),
         *merge_parts("r"),
     )
@@ -136,10 +135,10 @@ def state_monthly_revenue(fact: DataFrame, dim_customer: DataFrame) -> DataFrame
     """Delivered revenue, distinct orders and item rows per customer state and purchase month."""
     rows = delivered_rows(fact)
     per_order = rows.groupBy("order_id", "customer_id", "year", "month").agg(
-        F.count(ONE).alias("items"), *sum_parts("total_value", "v")
+        F.count("*").alias("items"), *sum_parts("total_value", "v")
     )
     per_customer = per_order.groupBy("customer_id", "year", "month").agg(
-        F.count(ONE).alias("orders"), F.sum("items").alias("items"), *merge_parts("v")
+        F.count("*").alias("orders"), F.sum("items").alias("items"), *merge_parts("v")
     )
     located = per_customer.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
     g = located.groupBy("customer_state", "year", "month").agg(
@@ -205,7 +204,7 @@ def freight_share_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFr
     """How much freight adds to the price of delivered items, per English category."""
     rows = delivered_rows(fact).filter(F.col("freight_value").isNotNull())
     per_product = rows.groupBy("product_id").agg(
-        F.count(ONE).alias("items"), *sum_parts("price", "p"), *sum_parts("freight_value", "f")
+        F.count("*").alias("items"), *sum_parts("price", "p"), *sum_parts("freight_value", "f")
     )
     named = per_product.join(dim_product.select("product_id", "product_category_en"), "product_id")
     g = named.groupBy("product_category_en").agg(
@@ -230,10 +229,10 @@ def top_products_by_revenue(fact: DataFrame, dim_product: DataFrame, k: int = 20
     """The ``k`` products with the highest delivered revenue, with category, units and orders."""
     rows = delivered_rows(fact)
     per_order = rows.groupBy("product_id", "order_id").agg(
-        F.count(ONE).alias("items"), *sum_parts("total_value", "v")
+        F.count("*").alias("items"), *sum_parts("total_value", "v")
     )
     per_product = per_order.groupBy("product_id").agg(
-        F.sum("items").alias("units"), F.count(ONE).alias("order_count"), *merge_parts("v")
+        F.sum("items").alias("units"), F.count("*").alias("order_count"), *merge_parts("v")
     )
     order = [final_sum("v").desc_nulls_last(), final_decimal("v").desc_nulls_last(), F.col("product_id")]
     top = per_product.orderBy(*order).limit(k)
@@ -248,10 +247,10 @@ def category_translation_coverage(fact: DataFrame, dim_product: DataFrame) -> Da
     untranslated = dim_product.filter(F.col("product_category_en").isNull()).select(
         "product_id", "product_category_pt"
     )
-    per_product = fact.groupBy("product_id").agg(F.count(ONE).alias("rows"), *sum_parts("total_value", "v"))
+    per_product = fact.groupBy("product_id").agg(F.count("*").alias("rows"), *sum_parts("total_value", "v"))
     joined = untranslated.join(per_product, "product_id", "left")
     g = joined.groupBy("product_category_pt").agg(
-        F.count(ONE).alias("product_count"),
+        F.count("*").alias("product_count"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
         *merge_parts("v"),
     )
@@ -287,10 +286,10 @@ def monthly_revenue_growth(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def revenue_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Delivered revenue, distinct orders and item rows by weekday of purchase (1 = Sunday)."""
     per_order = delivered_rows(fact).groupBy("order_id", "date_id").agg(
-        F.count(ONE).alias("items"), *sum_parts("total_value", "v")
+        F.count("*").alias("items"), *sum_parts("total_value", "v")
     )
     per_date = per_order.groupBy("date_id").agg(
-        F.count(ONE).alias("orders"), F.sum("items").alias("items"), *merge_parts("v")
+        F.count("*").alias("orders"), F.sum("items").alias("items"), *merge_parts("v")
     )
     dated = per_date.join(dim_date.select("date_id", "weekday"), "date_id")
     g = dated.groupBy("weekday").agg(F.sum("orders").alias("order_count"), F.sum("items").alias("item_rows"),
@@ -301,7 +300,7 @@ def revenue_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def payment_type_mix(clean_payments: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """Clean payment rows, distinct orders and value per purchase month and payment type."""
     per_order = clean_payments.groupBy("order_id", "payment_type").agg(
-        F.count(ONE).alias("rows"), *sum_parts("payment_value", "v")
+        F.count("*").alias("rows"), *sum_parts("payment_value", "v")
     )
     months = clean_orders.select(
         "order_id",
@@ -310,7 +309,7 @@ def payment_type_mix(clean_payments: DataFrame, clean_orders: DataFrame) -> Data
     ).distinct()
     dated = per_order.join(months, "order_id")
     g = dated.groupBy("year", "month", "payment_type").agg(
-        F.sum("rows").alias("payment_rows"), F.count(ONE).alias("order_count"), *merge_parts("v")
+        F.sum("rows").alias("payment_rows"), F.count("*").alias("order_count"), *merge_parts("v")
     )
     return g.select(
         "year", "month", "payment_type", "payment_rows", "order_count", final_sum("v").alias("total_value")
@@ -321,7 +320,7 @@ def installment_profile(clean_payments: DataFrame) -> DataFrame:
     """How payments split into installments, per payment type."""
     inst = F.col("payment_installments")
     g = clean_payments.groupBy("payment_type").agg(
-        F.count(ONE).alias("payment_rows"),
+        F.count("*").alias("payment_rows"),
         F.avg(inst).alias("avg_installments"),
         F.max(inst).alias("max_installments"),
         F.count(F.when(inst > 1, 1)).alias("_multi"),
@@ -340,9 +339,9 @@ def installment_profile(clean_payments: DataFrame) -> DataFrame:
 
 def basket_size_distribution(fact: DataFrame) -> DataFrame:
     """Orders by the number of fact rows they hold, with the mean order value per size (all statuses)."""
-    per_order = fact.groupBy("order_id").agg(F.count(ONE).alias("items"), *sum_parts("total_value", "v"))
+    per_order = fact.groupBy("order_id").agg(F.count("*").alias("items"), *sum_parts("total_value", "v"))
     g = per_order.groupBy("items").agg(
-        F.count(ONE).alias("orders"),
+        F.count("*").alias("orders"),
         F.count(F.when(F.col("v__n") > 0, 1)).alias("_valued"),
         *merge_parts("v"),
     )
@@ -365,7 +364,7 @@ def _per_key_spend(fact: DataFrame, key: str, dim_customer: DataFrame | None) ->
         per_order = per_order.join(dim_customer.select("customer_id", key), "customer_id")
     else:
         per_order = per_order.filter(F.col("customer_id").isNotNull())
-    return per_order.groupBy(key).agg(F.count(ONE).alias("orders"), *merge_parts("v"))
+    return per_order.groupBy(key).agg(F.count("*").alias("orders"), *merge_parts("v"))
 
 
 # Lifetime-spend tiers, highest first: a customer above a threshold gets its
@@ -394,7 +393,7 @@ def customer_segments(
     tier = F.lit(rest) if tier is None else tier.otherwise(F.lit(rest))
     tiered = spend.withColumn("customer_segment", tier)
     g = tiered.groupBy("customer_segment").agg(
-        F.count(ONE).alias("customer_count"),
+        F.count("*").alias("customer_count"),
         F.count(F.when(F.col("v__n") > 0, 1)).alias("_valued"),
         F.avg("orders").alias("avg_orders_per_customer"),
         *merge_parts("v"),
@@ -427,7 +426,7 @@ def cohort_retention(fact: DataFrame, key: str = "customer_id", dim_customer: Da
     per_key = keyed.groupBy("k").agg(F.min("ym").alias("first"), F.collect_set("ym").alias("months"))
     active = per_key.select("first", F.explode("months").alias("ym"))
     g = active.groupBy("first", (F.col("ym") - F.col("first")).cast("int").alias("months_since_first_order")).agg(
-        F.count(ONE).alias("customer_count")
+        F.count("*").alias("customer_count")
     )
     # One row per cohort month and offset: partitioning by cohort is small.
     size = F.max(F.when(F.col("months_since_first_order") == 0, F.col("customer_count"))).over(
@@ -468,9 +467,9 @@ def repeat_purchase_rate(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         )
     )
     persons = orders.groupBy("customer_unique_id").agg(first["s"].alias("customer_state"),
-                                                       F.count(ONE).alias("orders"))
+                                                       F.count("*").alias("orders"))
     g = persons.groupBy("customer_state").agg(
-        F.count(ONE).alias("persons"), F.count(F.when(F.col("orders") >= 2, 1)).alias("repeat_persons")
+        F.count("*").alias("persons"), F.count(F.when(F.col("orders") >= 2, 1)).alias("repeat_persons")
     )
     return g.withColumn("repeat_rate_pct", _pct("repeat_persons", "persons")).orderBy(
         F.col("persons").desc(), F.col("customer_state").asc_nulls_last()
@@ -490,7 +489,7 @@ def customer_rfm(fact: DataFrame, dim_customer: DataFrame, as_of: dt.date | None
     g = orders.groupBy("customer_unique_id").agg(
         F.min("first_ts").alias("first_purchase"),
         F.max("last_ts").alias("last_purchase"),
-        F.count(ONE).alias("frequency"),
+        F.count("*").alias("frequency"),
         *merge_parts("v"),
     )
     return g.select(
@@ -528,7 +527,7 @@ def approx_delivery_days_quantiles(fact: DataFrame, dim_customer: DataFrame, acc
     )
     located = per_order.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
     q = F.percentile_approx("delivery_days", [0.5, 0.9, 0.99], accuracy)
-    g = located.groupBy("customer_state").agg(F.count(ONE).alias("orders"), q.alias("_q"))
+    g = located.groupBy("customer_state").agg(F.count("*").alias("orders"), q.alias("_q"))
     return g.select(
         "customer_state",
         "orders",
@@ -559,7 +558,7 @@ def seller_scorecard(
         F.count("delivery_days").alias("dd_n"),
     )
     per_seller = per_order.groupBy("seller_id").agg(
-        F.count(ONE).alias("order_count"),
+        F.count("*").alias("order_count"),
         *merge_parts("v"),
         *merge_parts("r"),
         F.sum("dd_sum").alias("dd_sum"),
@@ -600,7 +599,7 @@ def delivery_performance_by_state(fact: DataFrame, dim_customer: DataFrame) -> D
     )
     located = per_order.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
     g = located.groupBy("customer_state").agg(
-        F.count(ONE).alias("delivered_orders"),
+        F.count("*").alias("delivered_orders"),
         F.count(F.when(F.col("late") == 1, 1)).alias("late_orders"),
         F.avg("delivery_days").alias("avg_delivery_days"),
     )
@@ -622,7 +621,7 @@ def seller_late_delivery_rate(fact: DataFrame, dim_seller: DataFrame, min_orders
         .agg(F.max(_late().cast("int")).alias("late"), F.min("delivery_days").alias("delivery_days"))
     )
     per_seller = per_order.groupBy("seller_id").agg(
-        F.count(ONE).alias("orders"),
+        F.count("*").alias("orders"),
         F.count(F.when(F.col("late") == 1, 1)).alias("late_orders"),
         F.avg("delivery_days").alias("avg_delivery_days"),
     )
@@ -642,7 +641,7 @@ def seller_late_delivery_rate(fact: DataFrame, dim_seller: DataFrame, min_orders
 def seller_customer_state_flows(fact: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Delivered trade between seller states and customer states."""
     per_seller_order = delivered_rows(fact).groupBy("order_id", "customer_id", "seller_id").agg(
-        F.count(ONE).alias("items"),
+        F.count("*").alias("items"),
         *sum_parts("total_value", "v"),
         *sum_parts("freight_value", "f"),
         F.sum("delivery_days").alias("dd_sum"),
@@ -659,7 +658,7 @@ def seller_customer_state_flows(fact: DataFrame, dim_seller: DataFrame, dim_cust
     located = per_state_order.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
     g = located.groupBy("seller_state", "customer_state").agg(
         F.sum("items").alias("item_rows"),
-        F.count(ONE).alias("order_count"),
+        F.count("*").alias("order_count"),
         *merge_parts("v"),
         *merge_parts("f"),
         F.sum("dd_sum").alias("dd_sum"),
@@ -694,7 +693,7 @@ def review_score_by_delivery_delay(
     reviewed = orders.join(reviews_by_order, "order_id")
     delay = F.greatest(F.lit(-clip_days), F.least(F.lit(clip_days), F.col("delay"))).cast("int")
     g = reviewed.groupBy(delay.alias("delay_days")).agg(
-        F.count(ONE).alias("orders"), exact_avg("review_score").alias("avg_review_score")
+        F.count("*").alias("orders"), exact_avg("review_score").alias("avg_review_score")
     )
     return g.orderBy("delay_days")
 

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from starmart.operators import cleaning
 
-ONE = F.lit(1)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -31,7 +30,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` per table, repeats included, sorted by name."""
     counts = [
-        df.groupBy().agg(F.count(ONE).alias("row_count")).select(
+        df.groupBy().agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name, df in sorted(tables.items())
@@ -60,7 +59,7 @@ def value_distribution(df: DataFrame, col: str, count_name: str = "count") -> Da
     """Rows per exact value of ``col``, most frequent first, ties by value."""
     return (
         df.groupBy(col)
-        .agg(F.count(ONE).alias(count_name))
+        .agg(F.count("*").alias(count_name))
         .orderBy(F.col(count_name).desc(), F.col(col).asc_nulls_last())
     )
 
@@ -73,7 +72,7 @@ def order_status_distribution(fact: DataFrame) -> DataFrame:
 def key_cardinality(tables: Mapping[str, DataFrame], key: str, count_name: str) -> DataFrame:
     """Distinct values of ``key`` per table, a NULL counting as one value."""
     parts = [
-        df.select(key).distinct().groupBy().agg(F.count(ONE).alias(count_name)).select(
+        df.select(key).distinct().groupBy().agg(F.count("*").alias(count_name)).select(
             F.lit(name).alias("source"), count_name
         )
         for name, df in tables.items()
@@ -89,7 +88,7 @@ def customer_key_cardinality(fact: DataFrame, dim_customer: DataFrame) -> DataFr
 
 def key_completeness(df: DataFrame, total_name: str, columns: Mapping[str, str]) -> DataFrame:
     """One row: total rows and, per output name, the rows whose column is not NULL."""
-    aggs = [F.count(ONE).alias(total_name)] + [F.count(F.col(c)).alias(name) for name, c in columns.items()]
+    aggs = [F.count("*").alias(total_name)] + [F.count(F.col(c)).alias(name) for name, c in columns.items()]
     return df.agg(*aggs)
 
 
@@ -117,7 +116,7 @@ def customer_key_completeness(dim_customer: DataFrame) -> DataFrame:
 def join_coverage(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """One row: fact rows whose ``key`` finds a row of ``dim`` (a keyed dimension)."""
     keys = dim.select(key).distinct()
-    return fact.select(key).join(keys, key, "left_semi").agg(F.count(ONE).alias("joined_records"))
+    return fact.select(key).join(keys, key, "left_semi").agg(F.count("*").alias("joined_records"))
 
 
 def customer_join_coverage(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -152,7 +151,7 @@ def raw_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                 )
             ).alias("p")
         ).select("p.*")
-        per_value = pairs.groupBy("pos", "column_name", "value").agg(F.count(ONE).alias("n"))
+        per_value = pairs.groupBy("pos", "column_name", "value").agg(F.count("*").alias("n"))
         blank = F.col("value").isNotNull() & F.col("value").rlike(r"^\s*\z")
         per_col = per_value.groupBy("pos", "column_name").agg(
             F.sum("n").alias("row_count"),
@@ -225,9 +224,9 @@ def duplicate_key_report(raw: Mapping[str, DataFrame], keys: Mapping[str, str])
     parts = []
     for source, key in keys.items():
         df = raw[source]
-        per_version = df.groupBy(*df.columns).agg(F.count(ONE).alias("n"))
+        per_version = df.groupBy(*df.columns).agg(F.count("*").alias("n"))
         per_key = per_version.groupBy(F.col(key).alias("key_value")).agg(
-            F.sum("n").alias("row_count"), F.count(ONE).alias("distinct_rows")
+            F.sum("n").alias("row_count"), F.count("*").alias("distinct_rows")
         )
         parts.append(per_key.filter(F.col("row_count") > 1).select(F.lit(source).alias("source"), "*"))
     out = union_all(parts)
@@ -261,9 +260,9 @@ def orphan_key_report(raw: Mapping[str, DataFrame], links=RAW_LINKS) -> DataFram
     """
     parts = []
     for child, col, parent in links:
-        keys = raw[child].filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(ONE).alias("n"))
+        keys = raw[child].filter(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n"))
         parents = raw[parent].select(col).filter(F.col(col).isNotNull()).distinct()
-        found = keys.join(parents.withColumn("_found", ONE), col, "left")
+        found = keys.join(parents.withColumn("_found", F.lit(True)), col, "left")
         missing = F.col("_found").isNull()
         parts.append(
             found.agg(

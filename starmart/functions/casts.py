@@ -13,22 +13,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space removed before a value is read: ASCII control
-# characters and spaces, as Spark's own number and date casts trim them.
-_EDGE_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Surrounding white space allowed around a value: ASCII control characters
+# and spaces, which Spark's own number and date casts trim.
+_WS = r"[\x00-\x20]*"
 
 # Date with optional month and day, then an optional time of day with
-# optional seconds and fraction, separated by a space or 'T'.
+# optional seconds and fraction, separated by a space or 'T'. Year 0000
+# does not exist.
 TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?"
-    r"([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]+)?)?)?$"
+    rf"^{_WS}(?!0000)[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}})?)?"
+    rf"([ T][0-9]{{1,2}}:[0-9]{{1,2}}(:[0-9]{{1,2}}([.][0-9]+)?)?)?{_WS}$"
 )
 
 # A decimal or exponent number, NaN or Infinity, with an optional sign.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+NUMBER_PATTERN = rf"^{_WS}[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity){_WS}$"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL_PATTERN = rf"^{_WS}[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+){_WS}$"
+
+# Characters other than digits that may precede the point of a plain decimal.
+_SIGN_AND_SPACE = "+-" + "".join(chr(i) for i in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -37,7 +41,13 @@ def _col(c: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     """The text with surrounding white space removed."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+
+
+# Each conversion below costs one pattern match and one cast per value:
+# the pattern admits exactly the accepted spellings (surrounding white
+# space included) and Spark's cast, which trims that space itself, turns
+# the text into the value and rejects impossible dates.
 
 
 def lenient_timestamp(c: Column | str) -> Column:
@@ -47,15 +57,14 @@ def lenient_timestamp(c: Column | str) -> Column:
     and ``h[h]:m[m][:s[s][.fraction]]``. Impossible dates (February 30th,
     month 13, year 0000) are NULL. Fractions keep microseconds.
     """
-    t = trimmed(c)
-    ok = t.rlike(TIMESTAMP_PATTERN) & ~t.startswith("0000")
-    return F.when(ok, t.try_cast("timestamp_ntz"))
+    x = _col(c)
+    return F.when(x.rlike(TIMESTAMP_PATTERN), x.try_cast("timestamp_ntz"))
 
 
 def number_text(c: Column | str) -> Column:
     """Read decimal, exponent, NaN or Infinity text as a double, else NULL."""
-    t = trimmed(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    x = _col(c)
+    return F.when(x.rlike(NUMBER_PATTERN), x.try_cast("double"))
 
 
 def integer_text(c: Column | str) -> Column:
@@ -64,11 +73,11 @@ def integer_text(c: Column | str) -> Column:
     ``2.0`` reads 2, ``3.7`` reads 3 and ``.5`` reads 0 (an empty whole part
     is zero). Exponents, words and values outside 32-bit range are NULL.
     """
-    t = trimmed(c)
-    whole = F.regexp_extract(t, r"^([+-]?)([0-9]*)", 2)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    value = F.when(whole == "", F.lit("0")).otherwise(F.concat(sign, whole))
-    return F.when(t.rlike(PLAIN_DECIMAL_PATTERN), value.try_cast("int"))
+    x = _col(c)
+    whole = F.substring_index(x, ".", 1)
+    no_digits = F.translate(whole, _SIGN_AND_SPACE, "") == ""
+    value = F.when(no_digits, F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(x.rlike(PLAIN_DECIMAL_PATTERN), value)
 
 
 def digits_only(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ partitioning, so the fact costs one exchange per input and no more.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -158,7 +159,7 @@ class Star:
     Tables a report does not touch are never planned at all.
     """
 
-    def __init__(self, raw: dict[str, DataFrame]):
+    def __init__(self, raw: Mapping[str, DataFrame]):
         self.raw = raw
 
     @cached_property
@@ -221,6 +222,6 @@ class Star:
         }
 
 
-def build_star(raw: dict[str, DataFrame]) -> Star:
+def build_star(raw: Mapping[str, DataFrame]) -> Star:
     """Clean the raw sources and model them as the star schema, lazily."""
     return Star(raw)

@@ -32,6 +32,10 @@ def top_k_with_rank(
     including those ``keep`` rejects, so shown ranks may have gaps.
     """
     order = [F.col(value).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_breakers]
+    # Both passes below read ``stats``; keep it between them instead of
+    # recomputing its whole lineage. The result is built from the shown
+    # rows alone, so the cache is released before returning.
+    stats = stats.persist()
     shown = stats.filter(keep).orderBy(*order).limit(k).collect()
     thresholds = sorted({r[value] for r in shown if r[value] is not None})
     counts = [F.count(F.when(F.col(value) > F.lit(t), 1)).alias(f"gt{i}") for i, t in enumerate(thresholds)]
@@ -44,4 +48,5 @@ def top_k_with_rank(
         rank = 1 + (above[v] if v is not None else totals["non_null"])
         rows.append(tuple(r) + (rank,))
     schema = T.StructType(stats.schema.fields + [T.StructField(rank_name, T.IntegerType(), True)])
+    stats.unpersist()
     return stats.sparkSession.createDataFrame(rows, schema)

@@ -7,7 +7,7 @@ decides what each text means.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +23,41 @@ def join_path(base: str, name: str) -> str:
 def read_raw_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One raw table stored as ``<base>/<name>.parquet``, every column as text."""
     df = spark.read.parquet(join_path(base, f"{name}.parquet"))
+    if all(f.dataType.typeName() == "string" for f in df.schema.fields):
+        return df
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def read_raw_tables(
-    spark: SparkSession, base: str, names: Iterable[str] = RAW_SOURCES
-) -> dict[str, DataFrame]:
-    """The named raw tables stored as Parquet under ``base``."""
-    return {n: read_raw_table(spark, base, n) for n in names}
+class RawTables(Mapping[str, DataFrame]):
+    """Raw tables under one folder, each read on first access.
+
+    A job touching five of the nine sources never lists or opens the rest.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, names: Iterable[str]):
+        self._spark, self._base, self._names = spark, base, tuple(names)
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = read_raw_table(self._spark, self._base, name)
+        return self._frames[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_raw_tables(spark: SparkSession, base: str, names: Iterable[str] = RAW_SOURCES) -> RawTables:
+    """The named raw tables stored as Parquet under ``base``, read lazily."""
+    return RawTables(spark, base, names)
 
 
-def read_all_raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def read_all_raw_tables(spark: SparkSession, base: str) -> RawTables:
     """All nine raw tables, geolocation included."""
     return read_raw_tables(spark, base, ALL_RAW_TABLES)
 
@@ -65,7 +89,7 @@ def missing_columns(df: DataFrame, source: str) -> list[str]:
     return [c for c in REQUIRED_COLUMNS.get(source, ()) if c not in have]
 
 
-def check_required_columns(raw: dict[str, DataFrame]) -> None:
+def check_required_columns(raw: Mapping[str, DataFrame]) -> None:
     """Fail before any work when a source lacks a column cleaning needs."""
     problems = {name: missing_columns(df, name) for name, df in raw.items()}
     problems = {k: v for k, v in problems.items() if v}

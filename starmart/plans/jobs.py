@@ -9,12 +9,15 @@ reflects the current extracts; nothing is cached between jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import cleaning
 from starmart.operators.modelling import Star, build_star
 from starmart.plans import analytics, diagnostics
 from starmart.schemas import ALL_RAW_TABLES, RAW_KEYS
-from starmart.sources.raw import read_raw_tables
+from starmart.sources.raw import check_required_columns, discover_raw_schemas, read_raw_tables
+from starmart.sources.star_io import write_partitioned, write_star
+from starmart.sources.storage import fresh_folder
 
 
 def load_star(spark: SparkSession, raw_dir: str) -> Star:
@@ -284,3 +287,81 @@ def duplicate_key_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def orphan_key_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return diagnostics.orphan_key_report(read_raw_tables(spark, raw_dir))
+
+
+# ---- warehouse build, quarantine and triage ---------------------------------
+
+
+def build_star_warehouse(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """Read the eight raw sources, clean and model them, write the five tables.
+
+    Fails before writing anything when a source lacks a required column.
+    Every table folder is replaced, so a rerun after a failure leaves the
+    same tables. Returns ``(table_name, row_count)`` counted from the files.
+    """
+    raw = read_raw_tables(spark, raw_dir)
+    check_required_columns(raw)
+    return write_star(build_star(raw).tables(), out_dir)
+
+
+def build_star_warehouse_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The warehouse build into a fresh folder under the shared work folder."""
+    return build_star_warehouse(spark, raw_dir, fresh_folder(spark, "star"))
+
+
+def quarantine_raw_rejects(spark: SparkSession, raw_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write every raw row cleaning drops to a quarantine table partitioned by source.
+
+    A rerun replaces the table. Returns the quarantined rows read back:
+    ``source``, ``reason`` and the raw ``record`` as a map of column to text.
+    """
+    rejects = diagnostics.tagged_rejects(read_raw_tables(spark, raw_dir, tuple(cleaning.REJECT_RULES)))
+    write_partitioned(rejects, quarantine_dir, by=("source",))
+    return spark.read.parquet(quarantine_dir).select("source", "reason", "record")
+
+
+def quarantine_raw_rejects_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quarantine_raw_rejects(spark, raw_dir, fresh_folder(spark, "quarantine"))
+
+
+def discover_raw_schemas_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return discover_raw_schemas(read_raw_tables(spark, raw_dir, ALL_RAW_TABLES))
+
+
+def diagnose_empty_results(star: Star) -> DataFrame:
+    """Triage suite for an empty smoke query, as ``(check, item, value)`` rows.
+
+    Row counts per table, fact rows per status text, distinct customer ids
+    on both sides of the join, NULL join keys, join size, and the state
+    revenue report without the status filter. Values are text so that all
+    checks share one result.
+    """
+    fact, customers = star.fact_orders, star.dim_customer
+
+    def rows(df: DataFrame, check: str, item, value) -> DataFrame:
+        return df.select(F.lit(check).alias("check"), item.cast("string").alias("item"),
+                         value.cast("string").alias("value"))
+
+    parts = [
+        rows(diagnostics.table_row_counts(star.tables()), "row_count", F.col("table_name"), F.col("row_count")),
+        rows(diagnostics.order_status_distribution(fact), "status_rows", F.col("order_status"), F.col("count")),
+        rows(diagnostics.customer_key_cardinality(fact, customers), "distinct_customers", F.col("source"),
+             F.col("distinct_customers")),
+        rows(diagnostics.fact_key_completeness(fact).select(F.explode(F.map_from_arrays(
+            F.array(*[F.lit(c) for c in ("total_orders", "orders_with_customer_id", "orders_with_product_id",
+                                         "orders_with_seller_id", "orders_with_date_id")]),
+            F.array("total_orders", "orders_with_customer_id", "orders_with_product_id", "orders_with_seller_id",
+                    "orders_with_date_id")))), "fact_keys", F.col("key"), F.col("value")),
+        rows(diagnostics.customer_join_coverage(fact, customers), "joined_records", F.lit("fact_orders"),
+             F.col("joined_records")),
+        rows(analytics.revenue_by_state_all_statuses(fact, customers), "revenue_all_statuses",
+             F.col("customer_state"), F.col("total_revenue")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def diagnose_empty_results_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return diagnose_empty_results(load_star(spark, raw_dir))

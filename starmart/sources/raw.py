@@ -7,6 +7,7 @@ decides what each text means.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,3 +128,84 @@ def ingest_raw_sources(
         report = report.unionByName(c)
     return tables, report
 
+
+
+def load_csv_mapped(
+    spark: SparkSession, folder: str, pattern: str, mapping: Mapping[str, str]
+) -> DataFrame:
+    """Load the headered CSV files in ``folder`` whose names match ``pattern``.
+
+    ``mapping`` maps file column names to table column names; the result
+    has the table columns, as text, in mapping order. Blank lines are
+    skipped. A line with the wrong number of fields fails the whole load
+    (nothing is returned), so a bad file never half-loads.
+    """
+    from starmart.sources.star_io import list_files
+
+    names = re.compile(pattern)
+    paths = [p for p in list_files(spark, folder) if names.fullmatch(p.rsplit("/", 1)[-1])]
+    if not paths:
+        schema = ", ".join(f"`{t}` string" for t in mapping.values())
+        return spark.createDataFrame([], schema)
+    df = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(paths)
+    )
+    # Every column is read, so the field-count check sees whole lines.
+    checked = df.select(*[F.col(c) for c in df.columns])
+    return checked.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+# Types a raw column is tested for, most specific first.
+DISCOVERED_TYPES = ("int", "bigint", "double", "timestamp", "boolean")
+
+
+def _reads_as(c, type_name: str):
+    if type_name in ("int", "bigint"):
+        return c.rlike(r"^[+-]?[0-9]+$") & c.try_cast(type_name).isNotNull()
+    if type_name == "double":
+        return c.rlike(r"^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$")
+    if type_name == "timestamp":
+        pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
+        return c.rlike(pattern) & c.try_cast("timestamp_ntz").isNotNull()
+    return F.lower(c).isin("true", "false")
+
+
+def discover_schema(df: DataFrame, table_name: str) -> DataFrame:
+    """``(table_name, position, column_name, data_type)`` suggested by a text table's values.
+
+    A column's type is the first of int, bigint, double, timestamp and
+    boolean that every non-empty value reads as, else string. One
+    aggregation counts, per column and type, the values that fail.
+    """
+    aggs = []
+    for i, c in enumerate(df.columns):
+        x = F.col(c)
+        present = x.isNotNull() & (x != "")
+        aggs.append(F.count(F.when(present, 1)).alias(f"n{i}"))
+        for t in DISCOVERED_TYPES:
+            aggs.append(F.count(F.when(present & ~F.coalesce(_reads_as(x, t), F.lit(False)), 1)).alias(f"{t}{i}"))
+    counts = df.agg(*aggs)
+    rows = []
+    for i, c in enumerate(df.columns):
+        choice = F.lit("string")
+        for t in reversed(DISCOVERED_TYPES):
+            choice = F.when((F.col(f"n{i}") > 0) & (F.col(f"{t}{i}") == 0), F.lit(t)).otherwise(choice)
+        rows.append(F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), choice.alias("data_type")))
+    out = counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return out.select(F.lit(table_name).alias("table_name"), "position", "column_name", "data_type")
+
+
+def discover_raw_schemas(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Suggested types of every column of every raw table, in file order."""
+    parts = [discover_schema(df, name) for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy("table_name", "position")

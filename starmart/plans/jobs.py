@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.models import learning
 from starmart.operators import cleaning
 from starmart.operators.modelling import Star, build_star
 from starmart.plans import analytics, diagnostics
@@ -365,3 +366,22 @@ def diagnose_empty_results(star: Star) -> DataFrame:
 
 def diagnose_empty_results_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return diagnose_empty_results(load_star(spark, raw_dir))
+
+
+# ---- models -------------------------------------------------------------------
+
+
+def rfm_kmeans_segments_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = load_star(spark, raw_dir)
+    return learning.rfm_kmeans_segments(analytics.customer_rfm(s.fact_orders, s.dim_customer))
+
+
+def late_delivery_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = load_star(spark, raw_dir)
+    scores, _ = learning.late_delivery_model(s.fact_orders, s.dim_customer)
+    return scores
+
+
+def review_score_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = load_star(spark, raw_dir)
+    return learning.review_score_model(s.fact_orders, s.dim_customer)

@@ -39,6 +39,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _raw_literal(text: str) -> str:
+    """``text`` as a raw SQL string literal (backslashes kept as written)."""
+    assert "'" not in text
+    return f"r'{text}'"
+
+
+def _checked_cast(c: Column | str, pattern: str, type_name: str) -> Column:
+    # A named column becomes one SQL expression: a single call to build,
+    # where the column API would take a dozen.
+    if isinstance(c, str):
+        name = f"`{c}`"
+        return F.expr(f"CASE WHEN {name} RLIKE {_raw_literal(pattern)} THEN try_cast({name} AS {type_name}) END")
+    return F.when(c.rlike(pattern), c.try_cast(type_name))
+
+
 def trimmed(c: Column | str) -> Column:
     """The text with surrounding white space removed."""
     return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
@@ -57,14 +72,12 @@ def lenient_timestamp(c: Column | str) -> Column:
     and ``h[h]:m[m][:s[s][.fraction]]``. Impossible dates (February 30th,
     month 13, year 0000) are NULL. Fractions keep microseconds.
     """
-    x = _col(c)
-    return F.when(x.rlike(TIMESTAMP_PATTERN), x.try_cast("timestamp_ntz"))
+    return _checked_cast(c, TIMESTAMP_PATTERN, "timestamp_ntz")
 
 
 def number_text(c: Column | str) -> Column:
     """Read decimal, exponent, NaN or Infinity text as a double, else NULL."""
-    x = _col(c)
-    return F.when(x.rlike(NUMBER_PATTERN), x.try_cast("double"))
+    return _checked_cast(c, NUMBER_PATTERN, "double")
 
 
 def integer_text(c: Column | str) -> Column:

@@ -22,6 +22,15 @@ def _col(c: Column | str) -> Column:
 
 def sum_parts(c: Column | str, name: str) -> list[Column]:
     """First-stage aggregates of an exact sum of ``c``, named ``name__*``."""
+    if isinstance(c, str):
+        # Named columns build as SQL text: one call per aggregate.
+        x = f"`{c}`"
+        return [
+            F.expr(f"sum(try_cast({x} AS {EXACT_TYPE})) AS `{name}__dec`"),
+            F.expr(f"sum(CAST({x} AS double)) AS `{name}__dbl`"),
+            F.expr(f"count(CASE WHEN isnan({x}) OR abs({x}) = double('inf') THEN 1 END) AS `{name}__bad`"),
+            F.expr(f"count({x}) AS `{name}__n`"),
+        ]
     x = _col(c)
     bad = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     return [
@@ -34,19 +43,12 @@ def sum_parts(c: Column | str, name: str) -> list[Column]:
 
 def merge_parts(name: str) -> list[Column]:
     """Later-stage aggregates combining the parts of ``name``."""
-    return [
-        F.sum(f"{name}__dec").alias(f"{name}__dec"),
-        F.sum(f"{name}__dbl").alias(f"{name}__dbl"),
-        F.sum(f"{name}__bad").alias(f"{name}__bad"),
-        F.sum(f"{name}__n").alias(f"{name}__n"),
-    ]
+    return [F.expr(f"sum(`{name}__{part}`) AS `{name}__{part}`") for part in ("dec", "dbl", "bad", "n")]
 
 
 def final_sum(name: str) -> Column:
     """The sum as a double, NULL when no value was present."""
-    return F.when(F.col(f"{name}__bad") > 0, F.col(f"{name}__dbl")).otherwise(
-        F.col(f"{name}__dec").cast("double")
-    )
+    return F.expr(f"CASE WHEN `{name}__bad` > 0 THEN `{name}__dbl` ELSE CAST(`{name}__dec` AS double) END")
 
 
 def final_decimal(name: str) -> Column:
@@ -56,7 +58,9 @@ def final_decimal(name: str) -> Column:
 
 def final_avg(name: str) -> Column:
     """The mean of the non-NULL values, NULL when there were none."""
-    return final_sum(name) / F.col(f"{name}__n")
+    return F.expr(
+        f"CASE WHEN `{name}__bad` > 0 THEN `{name}__dbl` ELSE CAST(`{name}__dec` AS double) END / `{name}__n`"
+    )
 
 
 def part_columns(name: str) -> list[str]:

@@ -415,13 +415,15 @@ def cohort_retention(fact: DataFrame, key: str = "customer_id", dim_customer: Da
     combined map-side before the shuffle.
     """
     ts = F.col("order_purchase_timestamp")
-    months = delivered_rows(fact).select(
-        "customer_id", (F.year(ts) * 12 + F.month(ts) - 1).alias("ym")
-    )
+    # One row per order first: the fact is partitioned by order id, so this
+    # collapses items without a shuffle before anything moves by customer.
+    months = delivered_rows(fact).groupBy(
+        "order_id", "customer_id", (F.year(ts) * 12 + F.month(ts) - 1).alias("ym")
+    ).count().select("customer_id", "ym")
     if key != "customer_id":
         if dim_customer is None:
             raise ValueError(f"key {key!r} needs dim_customer")
-        months = months.distinct().join(dim_customer.select("customer_id", key), "customer_id")
+        months = months.join(dim_customer.select("customer_id", key), "customer_id")
     keyed = months.select(F.col(key).alias("k"), "ym").filter(F.col("k").isNotNull())
     per_key = keyed.groupBy("k").agg(F.min("ym").alias("first"), F.collect_set("ym").alias("months"))
     active = per_key.select("first", F.explode("months").alias("ym"))

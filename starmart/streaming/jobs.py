@@ -16,10 +16,11 @@ Two kinds of jobs are here:
 * Micro-batch upserts for results that need the star schema's joins and
   exact distinct counts across sources arriving in any order
   (``stream_fact_orders``, ``stream_revenue_by_state``): each batch's raw rows
-  are staged idempotently by batch id, then the partitions they affect are
-  recomputed from the staged rows with the batch star-schema code and
-  replaced. A replayed batch rewrites the same files, so nothing is lost
-  or counted twice.
+  are staged idempotently by batch id; the fact job recomputes the purchase
+  months the batch touches and replaces just those partitions, and the
+  state job merges the batch's change into versioned per-state totals. A
+  replayed batch rewrites the same files, so nothing is lost or counted
+  twice.
 """
 
 from __future__ import annotations
@@ -31,11 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.casts import lenient_timestamp
-from starmart.operators.measures import final_avg, final_sum
+from starmart.operators import cleaning
+from starmart.operators.measures import final_avg, final_sum, merge_parts, sum_parts
 from starmart.operators.modelling import build_star
 from starmart.plans import analytics
 from starmart.schemas import FACT_PARTITIONS, RAW_COLUMNS
-from starmart.sources.star_io import read_table
+from starmart.sources.star_io import list_folders, read_table
 
 STAGED_BATCH = "_batch"
 
@@ -309,42 +311,105 @@ def stream_revenue_by_state(
     """Keep delivered revenue, orders and customers per customer state current.
 
     Orders and items stream in any interleaving against a fixed customer
-    dimension. Each batch stages its rows and republishes the per-state
-    measures of all delivered items staged so far (every state, no limit).
+    dimension. Each batch computes only the change it causes: the fact rows
+    it completes (its items with any order seen so far, earlier items with
+    its orders), the orders and customers that appear for the first time,
+    and merges those into the previous per-state totals. Earlier staged rows
+    are only looked up for the order and customer keys the batch touches.
+    Totals are kept as exact-sum parts in one small versioned table per
+    batch, so a replayed batch rebuilds its version from the one before.
     """
     sources = ("raw_orders", "raw_order_items")
+    states = dim_customer.select("customer_id", "customer_state")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         _stage(batch, batch_id, staging_dir, sources)
-        star = build_star(_StagedTables(spark, staging_dir, sources))
-        result = state_revenue(star.clean_order_items, star.clean_orders, dim_customer)
-        result.coalesce(1).write.mode("overwrite").parquet(out_dir)
+        delta = _state_delta(spark, staging_dir, batch_id, states)
+        previous = _latest_version(spark, out_dir, below=batch_id)
+        merged = delta if previous is None else delta.unionByName(previous)
+        totals = merged.groupBy("customer_state").agg(
+            *merge_parts("v"), F.sum("orders").alias("orders"), F.sum("customers").alias("customers")
+        )
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{_VERSION}={batch_id}")
 
     query = (
         _packed(spark, {s: folders[s] for s in sources}, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return spark.read.parquet(out_dir)
-
-
-def state_revenue(clean_items: DataFrame, clean_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Every customer state's delivered revenue, orders, customers and mean item value."""
-    items = clean_items.select("order_id", "price", "freight_value")
-    orders = clean_orders.filter(F.col("order_status") == analytics.DELIVERED).select(
-        "order_id", "customer_id", "order_status"
-    )
-    fact = items.join(orders, "order_id").withColumn("total_value", F.col("price") + F.col("freight_value"))
-    fact = fact.withColumn("review_score", F.lit(None).cast("double"))
-    m = analytics.state_measures(fact, dim_customer)
-    return m.select(
+    latest = _latest_version(spark, out_dir)
+    if latest is None:
+        schema = "customer_state string, total_revenue double, order_count bigint, customer_count bigint, " \
+                 "avg_order_value double"
+        return spark.createDataFrame([], schema)
+    return latest.select(
         "customer_state",
         final_sum("v").alias("total_revenue"),
-        "order_count",
-        "customer_count",
+        F.col("orders").cast("bigint").alias("order_count"),
+        F.col("customers").cast("bigint").alias("customer_count"),
         final_avg("v").alias("avg_order_value"),
     )
 
+
+_VERSION = "_version"
+
+
+def _latest_version(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame | None:
+    """The newest per-state totals written before batch ``below`` (any batch when None)."""
+    try:
+        names = list_folders(spark, out_dir)
+    except Exception:  # nothing written yet
+        return None
+    versions = [int(n.split("=", 1)[1]) for n in names if n.startswith(f"{_VERSION}=")]
+    versions = [v for v in versions if below is None or v < below]
+    if not versions:
+        return None
+    return spark.read.parquet(f"{out_dir}/{_VERSION}={max(versions)}")
+
+
+def _state_delta(spark: SparkSession, staging_dir: str, batch_id: int, states: DataFrame) -> DataFrame:
+    """Per-state change caused by one staged batch: exact-sum parts, new orders, new customers."""
+
+    def staged(source: str) -> DataFrame:
+        schema = raw_schema(source).add(STAGED_BATCH, T.LongType())
+        return spark.read.schema(schema).parquet(f"{staging_dir}/{source}")
+
+    orders = cleaning.clean_orders(staged("raw_orders")).filter(F.col("order_status") == analytics.DELIVERED)
+    orders = orders.select("order_id", "customer_id", STAGED_BATCH)
+    items = cleaning.clean_order_items(staged("raw_order_items")).select(
+        "order_id", (F.col("price") + F.col("freight_value")).alias("total_value"), STAGED_BATCH
+    )
+    is_new = F.col(STAGED_BATCH) == batch_id
+    is_old = F.col(STAGED_BATCH) < batch_id
+    new_orders, new_items = orders.filter(is_new).drop(STAGED_BATCH), items.filter(is_new).drop(STAGED_BATCH)
+    touched = new_orders.select("order_id").unionByName(new_items.select("order_id")).distinct()
+    old_orders = orders.filter(is_old).drop(STAGED_BATCH).join(touched, "order_id", "left_semi")
+    old_items = items.filter(is_old).drop(STAGED_BATCH).join(touched, "order_id", "left_semi")
+    # Fact rows this batch completes, each exactly once.
+    rows = new_items.join(old_orders.unionByName(new_orders), "order_id").unionByName(
+        old_items.join(new_orders, "order_id").select("order_id", "total_value", "customer_id")
+    )
+    # Orders and customers that already had fact rows before this batch.
+    seen_orders = old_items.join(old_orders, "order_id", "left_semi").select("order_id").distinct()
+    touched_customers = rows.select("customer_id").distinct()
+    customer_orders = orders.filter(is_old).drop(STAGED_BATCH).join(touched_customers, "customer_id", "left_semi")
+    seen_customers = (
+        customer_orders.join(items.filter(is_old).drop(STAGED_BATCH), "order_id", "left_semi")
+        .select("customer_id")
+        .distinct()
+    )
+    per_order = rows.groupBy("order_id", "customer_id").agg(*sum_parts("total_value", "v"))
+    per_order = per_order.join(seen_orders.withColumn("_seen", F.lit(True)), "order_id", "left")
+    per_customer = per_order.groupBy("customer_id").agg(
+        *merge_parts("v"), F.count(F.when(F.col("_seen").isNull(), 1)).alias("orders")
+    )
+    per_customer = per_customer.join(seen_customers.withColumn("_known", F.lit(True)), "customer_id", "left")
+    located = per_customer.join(states, "customer_id")
+    return located.groupBy("customer_state").agg(
+        *merge_parts("v"),
+        F.sum("orders").alias("orders"),
+        F.count(F.when(F.col("_known").isNull(), 1)).alias("customers"),
+    )

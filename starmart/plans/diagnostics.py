@@ -124,9 +124,16 @@ def customer_join_coverage(fact: DataFrame, dim_customer: DataFrame) -> DataFram
     return join_coverage(fact, dim_customer, "customer_id")
 
 
-def sample_rows(fact: DataFrame, label: str = "fact_orders sample:", n: int = 3) -> DataFrame:
-    """``n`` real fact rows behind a literal ``info`` label; which rows is free."""
-    return fact.limit(n).select(F.lit(label).alias("info"), *fact.columns)
+def sample_rows(
+    fact: DataFrame, label: str = "fact_orders sample:", n: int = 3, order_by: list[str] | None = None
+) -> DataFrame:
+    """``n`` real fact rows behind a literal ``info`` label.
+
+    Which rows is free unless ``order_by`` names columns to take the first
+    rows by (a distributed top-k, never a full sort).
+    """
+    rows = fact.orderBy(*order_by).limit(n) if order_by else fact.limit(n)
+    return rows.select(F.lit(label).alias("info"), *fact.columns)
 
 
 def raw_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -53,7 +53,11 @@ def _typed(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
 
 
 def load_csv(
-    spark: SparkSession, path: str, schema: T.StructType, null_tokens=NULL_TOKENS
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    null_tokens=NULL_TOKENS,
+    on_error: str = "continue",
 ) -> tuple[DataFrame, DataFrame]:
     """Read headered CSV by position into ``schema``: (accepted rows, rejected lines).
 
@@ -61,6 +65,7 @@ def load_csv(
     count differs from the schema's, or when a non-NULL field does not parse
     as its column's type. The reject test reads every column, so which lines
     are rejected never depends on the columns a later query selects.
+    ``on_error="abort"`` fails the load instead when any line is rejected.
     """
     text_schema = T.StructType(
         [T.StructField(f.name, T.StringType()) for f in schema.fields]
@@ -91,6 +96,12 @@ def load_csv(
     tagged = raw.select(*values, fits.alias("_fits"), "_corrupt_record")
     accepted = tagged.filter(F.col("_fits")).select(*[f.name for f in schema.fields])
     rejected = tagged.filter(~F.col("_fits")).drop("_fits")
+    if on_error == "abort":
+        bad = rejected.limit(1).count()
+        if bad:
+            raise ValueError(f"{path}: a line does not fit the table; nothing loaded")
+    elif on_error != "continue":
+        raise ValueError(f"on_error must be 'continue' or 'abort', not {on_error!r}")
     return accepted, rejected
 
 
@@ -110,6 +121,23 @@ def load_star_from_csv(spark: SparkSession, namespace: str, csv_dir: str) -> Dat
     return spark.createDataFrame(results, schema)
 
 
+def load_parquet(spark: SparkSession, path: str, table: str) -> int:
+    """Append a Parquet folder to a declared table, columns matched by name and cast.
+
+    Partition columns that live only in folder names are restored by the
+    read. Returns the rows the table holds afterwards.
+    """
+    _append(spark.read.parquet(path), table)
+    return spark.table(table).count()
+
+
+def _append(df: DataFrame, table: str) -> None:
+    """Insert ``df`` into ``table``, columns matched by name and cast to the declared types."""
+    target = df.sparkSession.table(table)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
+    df.select(*cols).write.insertInto(table)
+
+
 def load_star_from_parquet(spark: SparkSession, namespace: str, star_dir: str) -> DataFrame:
     """Append each written Parquet table to its declared table, columns matched by name.
 
@@ -118,10 +146,7 @@ def load_star_from_parquet(spark: SparkSession, namespace: str, star_dir: str) -
     Loading twice appends twice.
     """
     for name in STAR_TABLES:
-        df = read_table(spark, join_path(star_dir, name), name)
-        target = spark.table(f"{namespace}.{name}")
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
-        df.select(*cols).write.insertInto(f"{namespace}.{name}")
+        _append(read_table(spark, join_path(star_dir, name), name), f"{namespace}.{name}")
     return warehouse_row_counts(spark, namespace)
 
 

@@ -121,3 +121,24 @@ def test_discovered_types(spark, mid_dir):
     assert got[("raw_orders", "order_id")] == "string"
     assert got[("raw_geolocation", "geolocation_lat")] == "double"
     assert got[("raw_reviews", "review_creation_date")] == "timestamp"
+
+
+def test_load_csv_abort_mode(spark):
+    folder = _tmp()
+    # Made-up lines: one good, one with a word in an int column.
+    Path(folder, "d.csv").write_text("date_id,full_date,year,month,day,quarter,weekday,week_of_year\n"
+                                     "20240101,2024-01-01,2024,1,1,1,2,1\nx,2024-01-04,2024,1,4,1,5,1\n")
+    try:
+        warehouse.load_csv(spark, folder, STAR_SCHEMAS["dim_date"], on_error="abort")
+        raise AssertionError("expected the load to abort")
+    except ValueError as exc:
+        assert "nothing loaded" in str(exc)
+
+
+def test_sample_rows_are_real_rows(spark, small_dir):
+    from starmart.plans import diagnostics
+
+    fact = jobs.fact_orders_job(spark, small_dir)
+    sample = diagnostics.sample_rows(fact, n=3, order_by=list(fact.columns))
+    assert sample.count() == 3
+    assert sample.drop("info").exceptAll(fact).count() == 0

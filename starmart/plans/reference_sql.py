@@ -12,6 +12,8 @@ statements build on it.
 
 from __future__ import annotations
 
+from starmart.schemas import ALL_RAW_TABLES, RAW_COLUMNS
+
 _SPACE = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
 
 
@@ -592,6 +594,26 @@ FROM (SELECT *, count(*) AS n FROM {s} GROUP BY ALL) GROUP BY {k} HAVING sum(n)
     )
 )
 
+def _null_profile(table: str, columns: tuple[str, ...]) -> str:
+    parts = [
+        f"""
+SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "{c}" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "{c}" IS NOT NULL AND regexp_full_match("{c}", '[ \t\n\r\f\v]*')) AS blank_count,
+       count(DISTINCT "{c}") AS distinct_count
+FROM {table}"""
+        for c in columns
+    ]
+    return "\nUNION ALL".join(parts)
+
+
+def _raw_null_profile_sql() -> str:
+    body = "\nUNION ALL".join(_null_profile(t, RAW_COLUMNS[t]) for t in ALL_RAW_TABLES)
+    return f"SELECT * FROM ({body}) ORDER BY table_name, column_name"
+
+
+RAW_NULL_PROFILE_SQL = _raw_null_profile_sql()
+
 # Name of each job's reference statement.
 REFERENCE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
@@ -643,4 +665,5 @@ REFERENCE_SQL = {
     "raw_reject_report": RAW_REJECT_REPORT_SQL,
     "orphan_key_report": ORPHAN_KEY_REPORT_SQL,
     "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+    "raw_null_profile": RAW_NULL_PROFILE_SQL,
 }

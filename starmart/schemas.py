@@ -85,33 +85,11 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     ),
 }
 
-# Columns the cleaning and dimension rules read; a source lacking any of
-# them cannot be built. Order follows the raw column lists above.
-REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
-    "raw_orders": (
-        "order_id",
-        "customer_id",
-        "order_status",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-    ),
-    "raw_order_items": ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"),
-    "raw_payments": ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
-    "raw_reviews": ("order_id", "review_score"),
-    "raw_customers": RAW_COLUMNS["raw_customers"],
-    "raw_products": (
-        "product_id",
-        "product_category_name",
-        "product_photos_qty",
-        "product_weight_g",
-        "product_length_cm",
-        "product_height_cm",
-        "product_width_cm",
-    ),
-    "raw_sellers": RAW_COLUMNS["raw_sellers"],
-    "raw_category_translation": RAW_COLUMNS["raw_category_translation"],
-}
+# Columns the cleaning and dimension rules read or pass on; a source lacking
+# any of them cannot be built. The cleaned tables carry every raw column of
+# their source, so all of them are required; extra columns are ignored.
+REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {name: RAW_COLUMNS[name] for name in RAW_SOURCES}
+
 
 # The first column of each raw table that is meant to identify a row.
 RAW_KEYS = {

@@ -162,19 +162,18 @@ def load_csv_mapped(
     return checked.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
-# Types a raw column is tested for, most specific first.
-DISCOVERED_TYPES = ("int", "bigint", "double", "timestamp", "boolean")
-
-
-def _reads_as(c, type_name: str):
-    if type_name in ("int", "bigint"):
-        return c.rlike(r"^[+-]?[0-9]+$") & c.try_cast(type_name).isNotNull()
-    if type_name == "double":
-        return c.rlike(r"^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$")
-    if type_name == "timestamp":
-        pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
-        return c.rlike(pattern) & c.try_cast("timestamp_ntz").isNotNull()
-    return F.lower(c).isin("true", "false")
+# Types a raw column is tested for, most specific first, with the SQL test
+# a present value must pass ({c} is the column).
+DISCOVERED_TYPES = {
+    "int": "{c} RLIKE '^[+-]?[0-9]+$' AND try_cast({c} AS int) IS NOT NULL",
+    "bigint": "{c} RLIKE '^[+-]?[0-9]+$' AND try_cast({c} AS bigint) IS NOT NULL",
+    "double": "{c} RLIKE '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$'",
+    "timestamp": (
+        "{c} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?)?$' "
+        "AND try_cast({c} AS timestamp_ntz) IS NOT NULL"
+    ),
+    "boolean": "lower({c}) IN ('true', 'false')",
+}
 
 
 def discover_schema(df: DataFrame, table_name: str) -> DataFrame:
@@ -182,23 +181,24 @@ def discover_schema(df: DataFrame, table_name: str) -> DataFrame:
 
     A column's type is the first of int, bigint, double, timestamp and
     boolean that every non-empty value reads as, else string. One
-    aggregation counts, per column and type, the values that fail.
+    aggregation counts, per column and type, the present values that fail.
     """
     aggs = []
-    for i, c in enumerate(df.columns):
-        x = F.col(c)
-        present = x.isNotNull() & (x != "")
-        aggs.append(F.count(F.when(present, 1)).alias(f"n{i}"))
-        for t in DISCOVERED_TYPES:
-            aggs.append(F.count(F.when(present & ~F.coalesce(_reads_as(x, t), F.lit(False)), 1)).alias(f"{t}{i}"))
+    for i, name in enumerate(df.columns):
+        c = f"`{name}`"
+        present = f"{c} IS NOT NULL AND {c} != ''"
+        aggs.append(F.expr(f"count(CASE WHEN {present} THEN 1 END) AS n{i}"))
+        for t, test in DISCOVERED_TYPES.items():
+            fails = f"{present} AND NOT coalesce({test.format(c=c)}, false)"
+            aggs.append(F.expr(f"count(CASE WHEN {fails} THEN 1 END) AS {t}{i}"))
     counts = df.agg(*aggs)
     rows = []
-    for i, c in enumerate(df.columns):
-        choice = F.lit("string")
-        for t in reversed(DISCOVERED_TYPES):
-            choice = F.when((F.col(f"n{i}") > 0) & (F.col(f"{t}{i}") == 0), F.lit(t)).otherwise(choice)
-        rows.append(F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), choice.alias("data_type")))
-    out = counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    for i, name in enumerate(df.columns):
+        choice = "'string'"
+        for t in reversed(list(DISCOVERED_TYPES)):
+            choice = f"CASE WHEN n{i} > 0 AND {t}{i} = 0 THEN '{t}' ELSE {choice} END"
+        rows.append(f"named_struct('position', {i + 1}, 'column_name', '{name}', 'data_type', {choice})")
+    out = counts.select(F.expr(f"inline(array({', '.join(rows)}))"))
     return out.select(F.lit(table_name).alias("table_name"), "position", "column_name", "data_type")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.models import learning
 from starmart.operators import cleaning
 from starmart.operators.modelling import Star, build_star
-from starmart.plans import analytics, diagnostics
+from starmart.plans import analytics, diagnostics, geography
 from starmart.schemas import ALL_RAW_TABLES, RAW_KEYS
 from starmart.sources.raw import check_required_columns, discover_raw_schemas, read_raw_tables
 from starmart.sources.star_io import write_partitioned, write_star
@@ -385,3 +385,17 @@ def late_delivery_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def review_score_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = load_star(spark, raw_dir)
     return learning.review_score_model(s.fact_orders, s.dim_customer)
+
+
+# ---- geography ----------------------------------------------------------------
+
+
+def zip_centroids_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    geo = read_raw_tables(spark, raw_dir, ("raw_geolocation",))["raw_geolocation"]
+    return geography.zip_centroids(geo)
+
+
+def freight_by_distance_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = load_star(spark, raw_dir)
+    centroids = zip_centroids_job(spark, raw_dir)
+    return geography.freight_by_distance(s.fact_orders, s.dim_seller, s.dim_customer, s.dim_product, centroids)

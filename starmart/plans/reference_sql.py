@@ -614,6 +614,47 @@ def _raw_null_profile_sql() -> str:
 
 RAW_NULL_PROFILE_SQL = _raw_null_profile_sql()
 
+_CENTROIDS = f"""
+  SELECT geolocation_zip_code_prefix AS zip_code_prefix,
+         {_sum(_num('geolocation_lat'))} / count(*) AS latitude,
+         {_sum(_num('geolocation_lng'))} / count(*) AS longitude,
+         count(*) AS points
+  FROM raw_geolocation
+  WHERE regexp_full_match(geolocation_zip_code_prefix, '[0-9]{{5}}')
+    AND {_num('geolocation_lat')} BETWEEN -34.0 AND 6.0
+    AND {_num('geolocation_lng')} BETWEEN -74.0 AND -34.0
+  GROUP BY geolocation_zip_code_prefix
+"""
+
+ZIP_CENTROIDS_SQL = "SELECT * FROM (" + _CENTROIDS + ")"
+
+FREIGHT_BY_DISTANCE_SQL = STAR + f""",
+centroids AS ({_CENTROIDS}),
+placed AS (
+  SELECT f.freight_value, f.delivery_days,
+         CASE WHEN p.product_weight_g > 0 THEN p.product_weight_g / 1000.0 END AS kg,
+         2 * 6371.0088 * asin(sqrt(pow(sin(radians(cc.latitude - sc.latitude) / 2), 2)
+           + cos(radians(sc.latitude)) * cos(radians(cc.latitude))
+             * pow(sin(radians(cc.longitude - sc.longitude) / 2), 2))) AS km
+  FROM delivered f
+  JOIN dim_customer c ON f.customer_id = c.customer_id
+  JOIN centroids cc ON c.customer_zip_code_prefix = cc.zip_code_prefix
+  JOIN dim_seller s ON f.seller_id = s.seller_id
+  JOIN centroids sc ON s.seller_zip_code_prefix = sc.zip_code_prefix
+  LEFT JOIN dim_product p ON f.product_id = p.product_id
+  WHERE f.freight_value IS NOT NULL
+)
+SELECT distance_band, item_rows, avg_freight, freight_per_kg, avg_delivery_days FROM (
+  SELECT CASE WHEN km < 100 THEN '0-100' WHEN km < 300 THEN '100-300' WHEN km < 700 THEN '300-700'
+              WHEN km < 1500 THEN '700-1500' ELSE '1500+' END AS distance_band,
+         count(*) AS item_rows, min(km) AS first_km,
+         {_sum('freight_value')} / count(freight_value) AS avg_freight,
+         {_sum('CASE WHEN kg IS NOT NULL THEN freight_value END')} / {_sum('kg')} AS freight_per_kg,
+         avg(delivery_days)::DOUBLE AS avg_delivery_days
+  FROM placed GROUP BY 1)
+ORDER BY first_km
+"""
+
 # Name of each job's reference statement.
 REFERENCE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
@@ -666,4 +707,6 @@ REFERENCE_SQL = {
     "orphan_key_report": ORPHAN_KEY_REPORT_SQL,
     "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
     "raw_null_profile": RAW_NULL_PROFILE_SQL,
+    "zip_centroids": ZIP_CENTROIDS_SQL,
+    "freight_by_distance": FREIGHT_BY_DISTANCE_SQL,
 }

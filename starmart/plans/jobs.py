@@ -234,7 +234,7 @@ def table_row_counts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Row counts of the full public marketplace extract the star schema was
 # first built from; callers reconciling their own loads pass their own.
-REFERENCE_ROW_COUNTS = {
+FULL_EXTRACT_ROW_COUNTS = {
     "dim_customer": 99441,
     "dim_product": 32951,
     "dim_seller": 3095,
@@ -244,7 +244,7 @@ REFERENCE_ROW_COUNTS = {
 
 
 def reconcile_row_counts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return diagnostics.reconcile_row_counts(load_star(spark, raw_dir).tables(), REFERENCE_ROW_COUNTS)
+    return diagnostics.reconcile_row_counts(load_star(spark, raw_dir).tables(), FULL_EXTRACT_ROW_COUNTS)
 
 
 def order_status_distribution_job(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -116,3 +116,26 @@ def test_payment_rules_keep_unreadable_values(spark):
     ).withColumn("order_id", F.lit("o"))
     kept = cleaning.clean_payments(df).collect()
     assert [(r.payment_installments, r.payment_value) for r in kept] == [(1, None), (1, None), (2, 10.5)]
+
+
+def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, mid_dir):
+    names = ("fact_orders", "cohort_retention", "monthly_revenue_growth", "clean_orders")
+    base = {n: sorted(map(tuple, getattr(jobs, f"{n}_job")(spark, mid_dir).collect()), key=repr) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for n in names:
+            got = sorted(map(tuple, getattr(jobs, f"{n}_job")(spark, mid_dir).collect()), key=repr)
+            assert got == base[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_triage_suite_reports_each_check(spark, mid_dir):
+    rows = jobs.diagnose_empty_results_job(spark, mid_dir).collect()
+    checks = {r.check for r in rows}
+    assert {"row_count", "status_rows", "distinct_customers", "fact_keys", "joined_records",
+            "revenue_all_statuses"} <= checks
+    counts = {r.table_name: str(r.row_count) for r in jobs.table_row_counts_job(spark, mid_dir).collect()}
+    assert {r.item: r.value for r in rows if r.check == "row_count"} == counts

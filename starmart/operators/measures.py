@@ -62,6 +62,3 @@ def final_avg(name: str) -> Column:
         f"CASE WHEN `{name}__bad` > 0 THEN `{name}__dbl` ELSE CAST(`{name}__dec` AS double) END / `{name}__n`"
     )
 
-
-def part_columns(name: str) -> list[str]:
-    return [f"{name}__dec", f"{name}__dbl", f"{name}__bad", f"{name}__n"]

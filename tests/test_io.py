@@ -142,3 +142,16 @@ def test_sample_rows_are_real_rows(spark, small_dir):
     sample = diagnostics.sample_rows(fact, n=3, order_by=list(fact.columns))
     assert sample.count() == 3
     assert sample.drop("info").exceptAll(fact).count() == 0
+
+
+def test_load_parquet_appends_to_a_declared_table(spark, small_dir):
+    import uuid
+
+    star = _tmp()
+    counts = {r.table_name: r.row_count for r in jobs.build_star_warehouse(spark, small_dir, star).collect()}
+    ns = "io_test_" + uuid.uuid4().hex[:8]
+    warehouse.create_star_tables(spark, ns)
+    assert warehouse.load_parquet(spark, star + "/dim_seller", f"{ns}.dim_seller") == counts["dim_seller"]
+    assert warehouse.load_parquet(spark, star + "/fact_orders", f"{ns}.fact_orders") == counts["fact_orders"]
+    loaded = spark.table(f"{ns}.fact_orders")
+    assert loaded.filter(F.col("year").isNull() | F.col("month").isNull()).count() == 0

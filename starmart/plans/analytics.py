@@ -407,20 +407,28 @@ def customer_segments(
     ).orderBy(F.col("segment_revenue").desc_nulls_last(), "customer_segment")
 
 
-def cohort_retention(fact: DataFrame, key: str = "customer_id", dim_customer: DataFrame | None = None) -> DataFrame:
-    """Customers active in each month offset after their first delivered month, as a percent of the cohort.
+def cohort_retention(
+    fact: DataFrame,
+    key: str = "customer_id",
+    dim_customer: DataFrame | None = None,
+    count_name: str = "customer_count",
+) -> DataFrame:
+    """Keys active in each month offset after their first delivered month, as a percent of the cohort.
 
-    Each key's active months form a set bounded by the calendar span, so the
-    per-key aggregation stays small however many rows a key has, and it is
-    combined map-side before the shuffle.
+    ``key`` is a fact column (``customer_id``, ``seller_id``) or a column of
+    ``dim_customer`` reached through the fact's customer id
+    (``customer_unique_id``). Each key's active months form a set bounded by
+    the calendar span, so the per-key aggregation stays small however many
+    rows a key has, and it is combined map-side before the shuffle.
     """
     ts = F.col("order_purchase_timestamp")
+    ym = (F.year(ts) * 12 + F.month(ts) - 1).alias("ym")
+    through_customers = key not in fact.columns
+    own = "customer_id" if through_customers else key
     # One row per order first: the fact is partitioned by order id, so this
-    # collapses items without a shuffle before anything moves by customer.
-    months = delivered_rows(fact).groupBy(
-        "order_id", "customer_id", (F.year(ts) * 12 + F.month(ts) - 1).alias("ym")
-    ).count().select("customer_id", "ym")
-    if key != "customer_id":
+    # collapses items without a shuffle before anything moves by key.
+    months = delivered_rows(fact).groupBy("order_id", own, ym).count().select(own, "ym")
+    if through_customers:
         if dim_customer is None:
             raise ValueError(f"key {key!r} needs dim_customer")
         months = months.join(dim_customer.select("customer_id", key), "customer_id")
@@ -428,10 +436,10 @@ def cohort_retention(fact: DataFrame, key: str = "customer_id", dim_customer: Da
     per_key = keyed.groupBy("k").agg(F.min("ym").alias("first"), F.collect_set("ym").alias("months"))
     active = per_key.select("first", F.explode("months").alias("ym"))
     g = active.groupBy("first", (F.col("ym") - F.col("first")).cast("int").alias("months_since_first_order")).agg(
-        F.count("*").alias("customer_count")
+        F.count("*").alias(count_name)
     )
     # One row per cohort month and offset: partitioning by cohort is small.
-    size = F.max(F.when(F.col("months_since_first_order") == 0, F.col("customer_count"))).over(
+    size = F.max(F.when(F.col("months_since_first_order") == 0, F.col(count_name))).over(
         Window.partitionBy("first")
     )
     out = g.withColumn("cohort_size", size).select(
@@ -440,12 +448,43 @@ def cohort_retention(fact: DataFrame, key: str = "customer_id", dim_customer: Da
         ).alias("cohort_month"),
         "cohort_size",
         "months_since_first_order",
-        "customer_count",
-        _pct("customer_count", "cohort_size").alias("retention_rate_pct"),
+        count_name,
+        _pct(count_name, "cohort_size").alias("retention_rate_pct"),
     )
     return out.orderBy("cohort_month", "months_since_first_order")
 
 
+def seller_cohort_activity(fact: DataFrame) -> DataFrame:
+    """Sellers still selling in each month after the month of their first delivered sale.
+
+    A seller is active in a month when it has a delivered item purchased
+    then; ``seller_count`` and the cohort size count distinct sellers.
+    """
+    return cohort_retention(fact, key="seller_id", count_name="seller_count")
+
+
+def state_delivery_sla(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per customer state and purchase month, the share of delivered orders that kept their promise.
+
+    Counts delivered orders with both a delivery time and a promised date,
+    once per order; ``on_time_orders`` arrived no later than promised.
+    """
+    per_order = (
+        delivered_rows(fact)
+        .filter(F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull())
+        .groupBy("order_id", "customer_id", "year", "month")
+        .agg(F.min((F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date")).cast("int"))
+             .alias("on_time"))
+    )
+    located = per_order.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
+    g = located.groupBy("customer_state", "year", "month").agg(
+        F.count("*").alias("delivered_orders"), F.sum("on_time").cast("bigint").alias("on_time_orders")
+    )
+    return g.withColumn("on_time_pct", _pct("on_time_orders", "delivered_orders")).orderBy(
+        F.col("customer_state").asc_nulls_last(), "year", "month"
+    )
+
+
 def _person_orders(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Delivered orders with their person and customer state."""
     per_order = delivered_rows(fact).groupBy("order_id", "customer_id").agg(

@@ -135,6 +135,15 @@ def cohort_retention_unique_customers_job(spark: SparkSession, raw_dir: str) ->
     return analytics.cohort_retention(s.fact_orders, key="customer_unique_id", dim_customer=s.dim_customer)
 
 
+def seller_cohort_activity_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.seller_cohort_activity(load_star(spark, raw_dir).fact_orders)
+
+
+def state_delivery_sla_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = load_star(spark, raw_dir)
+    return analytics.state_delivery_sla(s.fact_orders, s.dim_customer)
+
+
 def state_monthly_revenue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = load_star(spark, raw_dir)
     return analytics.state_monthly_revenue(s.fact_orders, s.dim_customer)

@@ -290,18 +290,18 @@ LIMIT 20
 """
 
 
-def _cohorts(key_rows: str) -> str:
+def _cohorts(key_rows: str, n: str = "customer_count") -> str:
     return f"""
-SELECT cohort_month, cohort_size, months_since_first_order, customer_count,
-       {_round2('customer_count * 100.0 / cohort_size')} AS retention_rate_pct
+SELECT cohort_month, cohort_size, months_since_first_order, {n},
+       {_round2(n + ' * 100.0 / cohort_size')} AS retention_rate_pct
 FROM (
-  SELECT cohort_month, months_since_first_order, customer_count,
-         max(CASE WHEN months_since_first_order = 0 THEN customer_count END)
+  SELECT cohort_month, months_since_first_order, {n},
+         max(CASE WHEN months_since_first_order = 0 THEN {n} END)
            OVER (PARTITION BY cohort_month) AS cohort_size
   FROM (
     SELECT make_timestamp(first_year, first_month, 1, 0, 0, 0) AS cohort_month,
            ((year(ts) - first_year) * 12 + month(ts) - first_month)::INTEGER AS months_since_first_order,
-           count(DISTINCT k) AS customer_count
+           count(DISTINCT k) AS {n}
     FROM (SELECT k, ts, year(min(ts) OVER (PARTITION BY k)) AS first_year,
                  month(min(ts) OVER (PARTITION BY k)) AS first_month
           FROM ({key_rows}) WHERE k IS NOT NULL)
@@ -316,6 +316,22 @@ COHORT_RETENTION_UNIQUE_CUSTOMERS_SQL = STAR + _cohorts(
     "JOIN dim_customer c ON f.customer_id = c.customer_id"
 )
 
+SELLER_COHORT_ACTIVITY_SQL = STAR + _cohorts(
+    "SELECT seller_id AS k, order_purchase_timestamp AS ts FROM delivered", "seller_count"
+)
+
+STATE_DELIVERY_SLA_SQL = STAR + f"""
+SELECT customer_state, year, month, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE on_time) AS on_time_orders,
+       {_round2('count(*) FILTER (WHERE on_time) * 100.0 / count(*)')} AS on_time_pct
+FROM (SELECT DISTINCT f.order_id, c.customer_state, f.year, f.month,
+             f.order_delivered_customer_date <= f.order_estimated_delivery_date AS on_time
+      FROM delivered f JOIN dim_customer c ON f.customer_id = c.customer_id
+      WHERE f.order_delivered_customer_date IS NOT NULL AND f.order_estimated_delivery_date IS NOT NULL)
+GROUP BY customer_state, year, month
+ORDER BY customer_state NULLS LAST, year, month
+"""
+
 STATE_MONTHLY_REVENUE_SQL = STAR + f"""
 SELECT c.customer_state, f.year, f.month, {_sum('f.total_value')} AS revenue,
        count(DISTINCT f.order_id) AS order_count, count(*) AS item_rows
@@ -708,5 +724,7 @@ REFERENCE_SQL = {
     "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
     "raw_null_profile": RAW_NULL_PROFILE_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
+    "seller_cohort_activity": SELLER_COHORT_ACTIVITY_SQL,
+    "state_delivery_sla": STATE_DELIVERY_SLA_SQL,
     "freight_by_distance": FREIGHT_BY_DISTANCE_SQL,
 }

@@ -11,6 +11,7 @@ sliver of every month.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +45,32 @@ def write_star(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     load order (dimensions first).
     """
     spark = next(iter(tables.values())).sparkSession
-    for name in STAR_TABLES:
+
+    def write(name: str) -> None:
         path = join_path(out_dir, name)
         if name == "fact_orders":
             write_partitioned(tables[name], path)
         else:
             write_table(tables[name], path)
+
+    # The five writes are independent jobs; submitting them together lets
+    # the small dimension jobs fill the cluster beside the fact.
+    concurrently(write, STAR_TABLES)
     return star_row_counts(spark, out_dir)
 
 
+def concurrently(action, items) -> list:
+    """Run ``action`` on each item in its own thread, so Spark schedules the jobs side by side.
+
+    Returns the results in item order and re-raises the first failure.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [action(i) for i in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(action, items))
+
+
 def star_row_counts(spark: SparkSession, star_dir: str) -> DataFrame:
     """``(table_name, row_count)`` of each written star table, counted from its files."""
     parts = [
@@ -186,16 +204,18 @@ def export_csv(spark: SparkSession, in_dir: str, out_dir: str, single_file: bool
     other tables are still exported. ``single_file`` writes one CSV per
     table through a single task; the default writes one file per task.
     """
-    results = []
-    for name in list_folders(spark, in_dir):
+
+    def export(name: str):
         try:
             df = read_table(spark, join_path(in_dir, name), name if name in STAR_SCHEMAS else None)
             rows = df.count()
             out = df.coalesce(1) if single_file else df
             out.write.mode("overwrite").options(**CSV_OPTIONS).csv(join_path(out_dir, name))
-            results.append((name, rows, None))
+            return (name, rows, None)
         except Exception as exc:  # a bad folder must not stop the others
-            results.append((name, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+            return (name, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}")
+
+    results = concurrently(export, list_folders(spark, in_dir))
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),

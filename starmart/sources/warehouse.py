@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from starmart.functions.casts import lenient_timestamp, number_text
 from starmart.schemas import STAR_DDL, STAR_SCHEMAS, STAR_TABLES
 from starmart.sources.raw import join_path
-from starmart.sources.star_io import read_table, star_row_counts
+from starmart.sources.star_io import concurrently, read_table, star_row_counts
 
 log = logging.getLogger(__name__)
 
@@ -112,11 +112,15 @@ def load_star_from_csv(spark: SparkSession, namespace: str, csv_dir: str) -> Dat
     hold exactly the accepted rows.
     """
     create_star_tables(spark, namespace)
-    results = []
-    for name in STAR_TABLES:
+
+    def load(name: str):
         accepted, rejected = load_csv(spark, join_path(csv_dir, name), STAR_SCHEMAS[name])
         accepted.write.insertInto(f"{namespace}.{name}", overwrite=True)
-        results.append((name, spark.table(f"{namespace}.{name}").count(), rejected.count()))
+        return (name, spark.table(f"{namespace}.{name}").count(), rejected.count())
+
+    dims = [n for n in STAR_TABLES if n != "fact_orders"]
+    # Dimensions load side by side, and before the fact.
+    results = concurrently(load, dims) + [load("fact_orders")]
     schema = "table_name string, accepted_rows bigint, rejected_rows bigint"
     return spark.createDataFrame(results, schema)
 

@@ -155,3 +155,14 @@ def test_load_parquet_appends_to_a_declared_table(spark, small_dir):
     assert warehouse.load_parquet(spark, star + "/fact_orders", f"{ns}.fact_orders") == counts["fact_orders"]
     loaded = spark.table(f"{ns}.fact_orders")
     assert loaded.filter(F.col("year").isNull() | F.col("month").isNull()).count() == 0
+
+
+def test_clustered_fact_needs_no_shuffle_by_customer(spark, small_dir):
+    import uuid
+
+    fact = jobs.fact_orders_job(spark, small_dir)
+    table = star_io.write_clustered(fact, "clustered_" + uuid.uuid4().hex[:8], buckets=4)
+    assert table.exceptAll(fact).count() == 0 and fact.exceptAll(table).count() == 0
+    per_customer = table.groupBy("customer_id").agg(F.sum("total_value"))
+    plan = per_customer._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan

@@ -521,12 +521,14 @@ def customer_rfm(fact: DataFrame, dim_customer: DataFrame, as_of: dt.date | None
     """Recency, frequency and monetary value per person over delivered orders.
 
     ``as_of`` defaults to the day after the latest delivered purchase date
-    among the rows used; it is one scalar, computed by a distributed max.
+    among the rows used: a scalar subquery, a distributed max that Spark
+    evaluates once within the same plan.
     """
     orders = _person_orders(fact, dim_customer)
     if as_of is None:
-        latest = orders.agg(F.max(F.to_date("last_ts"))).first()[0]
-        as_of = (latest + dt.timedelta(days=1)) if latest is not None else dt.date.today()
+        as_of_date = orders.agg(F.date_add(F.max(F.to_date("last_ts")), 1)).scalar()
+    else:
+        as_of_date = F.lit(as_of)
     g = orders.groupBy("customer_unique_id").agg(
         F.min("first_ts").alias("first_purchase"),
         F.max("last_ts").alias("last_purchase"),
@@ -537,7 +539,7 @@ def customer_rfm(fact: DataFrame, dim_customer: DataFrame, as_of: dt.date | None
         "customer_unique_id",
         "first_purchase",
         "last_purchase",
-        F.datediff(F.lit(as_of), F.to_date("last_purchase")).alias("recency_days"),
+        F.datediff(as_of_date, F.to_date("last_purchase")).alias("recency_days"),
         "frequency",
         final_sum("v").alias("monetary"),
         final_avg("v").alias("avg_item_value"),

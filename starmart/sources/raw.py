@@ -99,8 +99,17 @@ def check_required_columns(raw: Mapping[str, DataFrame]) -> None:
         raise ValueError(f"raw sources lack required columns: {detail}")
 
 
+# Sources read record by record across line breaks inside quoted fields.
+# Such a file is one task; a caller who knows a source never holds line
+# breaks in its fields can leave it out to let its files split.
+MULTI_LINE_SOURCES = RAW_SOURCES
+
+
 def ingest_raw_sources(
-    spark: SparkSession, prefix: str, files: dict[str, str] | None = None
+    spark: SparkSession,
+    prefix: str,
+    files: dict[str, str] | None = None,
+    multi_line_sources: tuple[str, ...] = MULTI_LINE_SOURCES,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load the eight raw CSV sources under one local or object-store prefix.
 
@@ -114,7 +123,7 @@ def ingest_raw_sources(
     tables: dict[str, DataFrame] = {}
     counts = []
     for source in RAW_SOURCES:
-        df = read_raw_csv(spark, join_path(prefix, files[source]))
+        df = read_raw_csv(spark, join_path(prefix, files[source]), multi_line=source in multi_line_sources)
         tables[source] = df
         counts.append(
             df.groupBy().count().select(

@@ -134,15 +134,14 @@ def revenue_by_state_rounded(
 def state_monthly_revenue(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Delivered revenue, distinct orders and item rows per customer state and purchase month."""
     rows = delivered_rows(fact)
+    # One row per order (no shuffle: the fact is partitioned by order id);
+    # each order has one month and one customer, so orders count as rows.
     per_order = rows.groupBy("order_id", "customer_id", "year", "month").agg(
         F.count("*").alias("items"), *sum_parts("total_value", "v")
     )
-    per_customer = per_order.groupBy("customer_id", "year", "month").agg(
-        F.count("*").alias("orders"), F.sum("items").alias("items"), *merge_parts("v")
-    )
-    located = per_customer.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
+    located = per_order.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
     g = located.groupBy("customer_state", "year", "month").agg(
-        F.sum("orders").alias("order_count"), F.sum("items").alias("item_rows"), *merge_parts("v")
+        F.count("*").alias("order_count"), F.sum("items").alias("item_rows"), *merge_parts("v")
     )
     return g.select(
         "customer_state", "year", "month", final_sum("v").alias("revenue"), "order_count", "item_rows"

@@ -22,7 +22,7 @@ from starmart.functions.casts import integer_text
 from starmart.functions.money import exact_sum
 from starmart.operators import cleaning
 from starmart.operators.dedup import keep_first
-from starmart.operators.joins import bounded_broadcast
+from starmart.operators.joins import bounded_broadcast, hot_keys, join_splitting_hot_keys
 from starmart.schemas import FACT_COLUMNS
 
 
@@ -118,12 +118,20 @@ def fact_orders(
     clean_orders: DataFrame,
     payments_by_order: DataFrame,
     reviews_by_order: DataFrame,
+    hot_order_share: float | None = None,
 ) -> DataFrame:
     """Order-item fact: each clean item with its clean order and per-order aggregates.
 
     Items or orders without a partner vanish; repeated order rows multiply
     their items; nothing is deduplicated. Payment and review columns are
     NULL for orders without them.
+
+    By default all four inputs meet in shuffle joins on ``order_id``, which
+    leaves the fact partitioned by order for the reports' per-order
+    aggregation. With ``hot_order_share`` set, orders estimated to hold at
+    least that share of the items instead join without a shuffle (their
+    order, payment and review rows are replicated), so one giant order
+    cannot pile into a single task; the fact then loses that partitioning.
     """
     items = clean_items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     orders = clean_orders.select(
@@ -134,11 +142,10 @@ def fact_orders(
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
     )
-    joined = (
-        items.join(orders, "order_id", "inner")
-        .join(payments_by_order, "order_id", "left")
-        .join(reviews_by_order, "order_id", "left")
-    )
+    hot = hot_keys(items, "order_id", hot_order_share) if hot_order_share else []
+    joined = join_splitting_hot_keys(items, orders, "order_id", hot, "inner")
+    joined = join_splitting_hot_keys(joined, payments_by_order, "order_id", hot, "left")
+    joined = join_splitting_hot_keys(joined, reviews_by_order, "order_id", hot, "left")
     purchase = F.col("order_purchase_timestamp")
     derived = joined.withColumns(
         {

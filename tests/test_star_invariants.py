@@ -139,3 +139,28 @@ def test_triage_suite_reports_each_check(spark, mid_dir):
             "revenue_all_statuses"} <= checks
     counts = {r.table_name: str(r.row_count) for r in jobs.table_row_counts_job(spark, mid_dir).collect()}
     assert {r.item: r.value for r in rows if r.check == "row_count"} == counts
+
+
+def test_hot_order_split_gives_the_same_fact(spark):
+    from starmart.operators.modelling import fact_orders
+
+    # Made-up rows: one order holds most items and repeats its order row.
+    items = spark.createDataFrame(
+        [("big", i, "p", "s", 1.0, 0.5) for i in range(300)] + [("o1", 1, "p", "s", 2.0, None), ("o2", 1, "p", "s", 3.0, 1.0)],
+        "order_id string, order_item_id int, product_id string, seller_id string, price double, freight_value double",
+    )
+    t = dt.datetime(2023, 1, 1)
+    orders = spark.createDataFrame(
+        [("big", "c", "delivered", t, None, None), ("big", "c", "delivered", t, None, None),
+         ("o1", "c", "delivered", t, None, None)],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+        "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz",
+    )
+    payments = spark.createDataFrame([("big", 10.0, "voucher", 1)],
+                                      "order_id string, total_payment_value double, payment_type string, "
+                                      "total_installments bigint")
+    reviews = spark.createDataFrame([("o1", 4.0)], "order_id string, review_score double")
+    plain = fact_orders(items, orders, payments, reviews)
+    split = fact_orders(items, orders, payments, reviews, hot_order_share=0.2)
+    assert plain.count() == split.count() == 601
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.casts import lenient_timestamp
 from starmart.operators import cleaning
+from starmart.operators.joins import bounded_broadcast
 from starmart.operators.measures import final_avg, final_sum, merge_parts, sum_parts
 from starmart.operators.modelling import build_star
 from starmart.plans import analytics
@@ -254,32 +255,43 @@ def stream_fact_orders(
 ) -> DataFrame:
     """Keep the order-item fact current while orders, items, payments and reviews stream in.
 
-    Each batch stages its raw rows, finds the purchase months of the orders
-    it touches (an item, payment or review arriving after its order still
-    touches that order's month), recomputes those months of the fact from
-    all staged rows and replaces just those ``year=/month=`` folders.
+    Each batch stages its raw rows and recomputes the fact rows of just the
+    orders it touches (an item, payment or review arriving after its order
+    touches that order too), reading the staged rows of those orders only.
+    The purchase months holding them are then rewritten: the month's other
+    rows are carried over through a table written in the staging folder
+    (never read and overwritten in one pass), joined by the fresh rows, and
+    only those ``year=/month=`` folders are replaced. A replayed batch finds
+    its own rows among the carried ones, drops them as touched and writes
+    the same months again.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         _stage(batch, batch_id, staging_dir, FACT_SOURCES)
-        touched = batch.select(F.col("record")["order_id"].alias("order_id")).distinct()
-        star = build_star(_StagedTables(spark, staging_dir, FACT_SOURCES))
-        months_df = (
-            star.clean_orders.join(touched, "order_id", "left_semi")
-            .select(F.year("order_purchase_timestamp").alias("year"),
-                    F.month("order_purchase_timestamp").alias("month"))
+        touched = (
+            spark.read.schema(raw_schema("raw_orders").add(STAGED_BATCH, T.LongType()))
+            .parquet(*[f"{staging_dir}/{s}/{STAGED_BATCH}={batch_id}" for s in FACT_SOURCES])
+            .select("order_id")
             .distinct()
         )
+        # Keys of one batch: bounded by the batch, checked before replication.
+        keys = bounded_broadcast(touched, max_rows=5_000_000)
+        staged = _StagedTables(spark, staging_dir, FACT_SOURCES)
+        star = build_star({s: staged[s].join(keys, "order_id", "left_semi") for s in FACT_SOURCES})
+        fresh = star.fact_orders
         # One row per calendar month touched: small by construction.
-        months = [(r.year, r.month) for r in months_df.collect()]
-        batch.unpersist()
+        months = [(r.year, r.month) for r in fresh.select("year", "month").distinct().collect()]
         if not months:
             return
         wanted = F.lit(False)
         for y, m in months:
             wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-        fresh = star.fact_orders.filter(wanted)
+        carry_dir = f"{staging_dir}/_carry/{STAGED_BATCH}={batch_id}"
+        if _has_files(spark, target_dir):
+            kept = read_table(spark, target_dir, "fact_orders").filter(wanted).join(keys, "order_id", "left_anti")
+            kept.write.mode("overwrite").parquet(carry_dir)
+            carried = spark.read.schema(fresh.schema).parquet(carry_dir).select(*fresh.columns)
+            fresh = fresh.unionByName(carried)
         (
             fresh.hint("rebalance", *FACT_PARTITIONS)
             .write.mode("overwrite")
@@ -299,6 +311,14 @@ def stream_fact_orders(
     return read_table(spark, target_dir, "fact_orders")
 
 
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` already holds partition folders of a written table."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path)) and any(n.startswith(f"{FACT_PARTITIONS[0]}=") for n in list_folders(spark, folder))
+
+
 def stream_revenue_by_state(
     spark: SparkSession,
     folders: Mapping[str, str],

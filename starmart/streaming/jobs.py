@@ -16,9 +16,10 @@ Two kinds of jobs are here:
 * Micro-batch upserts for results that need the star schema's joins and
   exact distinct counts across sources arriving in any order
   (``stream_fact_orders``, ``stream_revenue_by_state``): each batch's raw rows
-  are staged idempotently by batch id; the fact job recomputes the purchase
-  months the batch touches and replaces just those partitions, and the
-  state job merges the batch's change into versioned per-state totals. A
+  are staged idempotently by batch id; the fact job recomputes the orders
+  the batch touches and replaces just the month partitions holding them,
+  and the state job merges the batch's change into versioned per-state
+  totals. A
   replayed batch rewrites the same files, so nothing is lost or counted
   twice.
 """

@@ -142,18 +142,23 @@ def write_clustered(
     bucket_col: str = "customer_id",
     sort_cols: tuple[str, ...] = ("year", "month"),
     buckets: int = 64,
+    path: str | None = None,
 ) -> DataFrame:
     """Write ``df`` as a catalog table bucketed by ``bucket_col``, sorted within buckets.
 
     All rows of one key land in one bucket, so later joins and aggregations
     on the key read the buckets without a shuffle. Rows are shuffled into
     their buckets first, so each bucket is one file rather than one file
-    per writing task. Rewriting replaces the table. Returns the table.
+    per writing task. Rewriting replaces the table. ``path`` keeps the
+    files in a chosen (shared) folder instead of the warehouse folder.
+    Returns the table.
     """
     spark = df.sparkSession
+    writer = df.repartition(buckets, bucket_col).write
+    if path:
+        writer = writer.option("path", path)
     (
-        df.repartition(buckets, bucket_col)
-        .write.mode("overwrite")
+        writer.mode("overwrite")
         .format("parquet")
         .bucketBy(buckets, bucket_col)
         .sortBy(*sort_cols)

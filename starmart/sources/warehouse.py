@@ -25,9 +25,14 @@ log = logging.getLogger(__name__)
 NULL_TOKENS = ("", "NULL", "null")
 
 
-def create_star_tables(spark: SparkSession, namespace: str) -> None:
-    """Create the namespace if needed and drop and recreate the five typed tables."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+def create_star_tables(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create the namespace if needed and drop and recreate the five typed tables.
+
+    ``location`` places a new namespace's tables in a chosen (shared) folder
+    instead of the session's warehouse folder.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{where}")
     for name in STAR_TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
         spark.sql(f"CREATE TABLE {namespace}.{name} ({STAR_DDL[name]}) USING parquet")
@@ -105,13 +110,15 @@ def load_csv(
     return accepted, rejected
 
 
-def load_star_from_csv(spark: SparkSession, namespace: str, csv_dir: str) -> DataFrame:
+def load_star_from_csv(
+    spark: SparkSession, namespace: str, csv_dir: str, location: str | None = None
+) -> DataFrame:
     """Recreate the five tables and load the exported CSV folders, dimensions first.
 
     Returns ``(table_name, accepted_rows, rejected_rows)``; the tables then
     hold exactly the accepted rows.
     """
-    create_star_tables(spark, namespace)
+    create_star_tables(spark, namespace, location)
 
     def load(name: str):
         accepted, rejected = load_csv(spark, join_path(csv_dir, name), STAR_SCHEMAS[name])

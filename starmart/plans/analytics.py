@@ -297,16 +297,21 @@ def revenue_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def payment_type_mix(clean_payments: DataFrame, clean_orders: DataFrame) -> DataFrame:
-    """Clean payment rows, distinct orders and value per purchase month and payment type."""
-    per_order = clean_payments.groupBy("order_id", "payment_type").agg(
+    """Clean payment rows, distinct orders and value per purchase month and payment type.
+
+    Orders reduce to one month per order id (their repeated rows agree) in
+    an aggregation keyed by order id alone, so payments meet them in a join
+    on the same partitioning, and the per-order grouping after it needs no
+    further shuffle.
+    """
+    ts = F.col("order_purchase_timestamp")
+    months = clean_orders.groupBy("order_id").agg(
+        F.min(F.year(ts)).alias("year"), F.min(F.month(ts)).alias("month")
+    )
+    dated_rows = clean_payments.select("order_id", "payment_type", "payment_value").join(months, "order_id")
+    dated = dated_rows.groupBy("order_id", "payment_type", "year", "month").agg(
         F.count("*").alias("rows"), *sum_parts("payment_value", "v")
     )
-    months = clean_orders.select(
-        "order_id",
-        F.year("order_purchase_timestamp").alias("year"),
-        F.month("order_purchase_timestamp").alias("month"),
-    ).distinct()
-    dated = per_order.join(months, "order_id")
     g = dated.groupBy("year", "month", "payment_type").agg(
         F.sum("rows").alias("payment_rows"), F.count("*").alias("order_count"), *merge_parts("v")
     )

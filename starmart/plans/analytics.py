@@ -695,15 +695,17 @@ def seller_customer_state_flows(fact: DataFrame, dim_seller: DataFrame, dim_cust
         F.count("delivery_days").alias("dd_n"),
     )
     with_seller = per_seller_order.join(dim_seller.select("seller_id", "seller_state"), "seller_id")
-    per_state_order = with_seller.groupBy("order_id", "customer_id", "seller_state").agg(
+    located = with_seller.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
+    # Keyed by customer id too, so this grouping reuses the join's partitioning;
+    # an order counts once per state pair however many sellers it had there.
+    per_state_order = located.groupBy("customer_id", "order_id", "seller_state", "customer_state").agg(
         F.sum("items").alias("items"),
         *merge_parts("v"),
         *merge_parts("f"),
         F.sum("dd_sum").alias("dd_sum"),
         F.sum("dd_n").alias("dd_n"),
     )
-    located = per_state_order.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
-    g = located.groupBy("seller_state", "customer_state").agg(
+    g = per_state_order.groupBy("seller_state", "customer_state").agg(
         F.sum("items").alias("item_rows"),
         F.count("*").alias("order_count"),
         *merge_parts("v"),

@@ -161,9 +161,12 @@ def top_category_per_state(
     Products without an English category are left out. Ties go to the
     alphabetically first category; NULL revenue ranks last.
     """
-    rows = delivered_rows(fact).select("customer_id", "product_id", "total_value")
-    located = rows.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
-    per_product = located.groupBy("customer_state", "product_id").agg(*sum_parts("total_value", "v"))
+    # Items of one product in one order collapse first, without a shuffle.
+    per_line = delivered_rows(fact).groupBy("order_id", "customer_id", "product_id").agg(
+        *sum_parts("total_value", "v")
+    )
+    located = per_line.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
+    per_product = located.groupBy("customer_state", "product_id").agg(*merge_parts("v"))
     named = per_product.join(
         dim_product.filter(F.col("product_category_en").isNotNull()).select("product_id", "product_category_en"),
         "product_id",

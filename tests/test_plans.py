@@ -15,6 +15,13 @@ REPORTS = [
     "seller_customer_state_flows",
     "raw_null_profile",
     "freight_by_distance",
+    "customer_rfm",
+    "payment_type_mix",
+    "state_delivery_sla",
+    "seller_cohort_activity",
+    "zip_centroids",
+    "delivery_performance_by_state",
+    "category_monthly_growth",
 ]
 
 

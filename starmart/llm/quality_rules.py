@@ -83,20 +83,20 @@ def quality_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col("row")[text], F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = rows.select("row", word_list(body).alias("words"), lines.alias("lines"))
-    counted = split.select(
-        "row",
+    windows = F.expr(
+        f"if(size(words) < {WINDOW}, cast(array() as array<bigint>), "
+        f"transform(sequence(1, size(words) - {WINDOW - 1}), i -> xxhash64(slice(words, i, {WINDOW}))))")
+    # As a generated row the measurements are computed once; plain columns would be copied into every filter on them.
+    counted = split.select("row", F.inline(F.array(F.struct(
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace(F.coalesce(F.col("row")[text], F.lit("")), SPACE, "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(F.coalesce(F.col("row")[text], F.lit("")), r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        F.length(F.regexp_replace(F.coalesce(F.col("row")[text], F.lit("")), r"\P{Lu}+", "")).cast("long").alias("n_capitals"),
+        F.length(F.regexp_replace(body, SPACE, "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace(body, r"\P{Lu}+", "")).cast("long").alias("n_capitals"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.ceil(F.log2(F.size("words") + F.lit(1))).cast("int").alias("place_bits"),
-        F.expr(
-            f"if(size(words) < {WINDOW}, cast(array() as array<bigint>), "
-            f"transform(sequence(1, size(words) - {WINDOW - 1}), i -> xxhash64(slice(words, i, {WINDOW}))))"
-        ).alias("windows"),
-    )
+        windows.alias("windows"),
+    ))))
     measured = counted.withColumn("n_repeat_words", _words_in_repeated_windows()).drop("windows", "place_bits")
     failures = F.lit(0).cast("long")
     for place, rule in enumerate(RULES):

@@ -157,3 +157,12 @@ def shingle_hashes(hashes: np.ndarray, first_word: np.ndarray, width: int) -> tu
         order = np.argsort(at, kind="stable")
         at, found = at[order], found[order]
     return found, at
+
+
+_PLAIN = _LOWER.copy()
+_PLAIN[[b for b in range(33, 128) if not chr(b).isalnum()]] = 32
+
+
+def without_marks(part: TextSlice) -> TextSlice:
+    """The slice with A-Z in lower case and a space for every ASCII punctuation mark."""
+    return TextSlice(part.first, _PLAIN[part.data], part.offsets)

@@ -10,7 +10,6 @@ from starmart.functions.casts import (
     trimmed,
 )
 from starmart.functions.money import (
-    decimal_to_double,
     exact_avg,
     exact_sum,
     exact_sum_decimal,
@@ -20,7 +19,6 @@ from starmart.functions.money import (
 __all__ = [
     "date_key",
     "day_diff",
-    "decimal_to_double",
     "digits_and_dots",
     "digits_only",
     "exact_avg",

@@ -3,9 +3,9 @@
 Money arrives as doubles. A plain double sum depends on the order in which
 partitions add up, so the same report could differ in its last digits
 between runs or cluster sizes. These aggregates add the values as decimals
-(exact, associative) and convert the total to double once. A group holding
-NaN or an infinity falls back to the double sum, which carries that value
-through as IEEE arithmetic would.
+(exact, associative) and convert the total to double once. A group holding a
+value that no such decimal can carry (NaN, an infinity, or 1e28 and more) falls
+back to the double sum, so no value is ever left out.
 """
 
 from __future__ import annotations
@@ -25,19 +25,20 @@ def exact_sum_decimal(c: Column | str) -> Column:
     """Aggregate: exact decimal sum of the non-NULL values (NULL if none).
 
     Use it where totals are compared or ranked, so that ties are exact.
-    Non-finite values are not representable; see :func:`exact_sum`.
+    Values beyond the decimal's range are not in it; see :func:`exact_sum`.
     """
     return F.sum(_col(c).try_cast(EXACT_TYPE))
 
 
-def _non_finite_count(c: Column) -> Column:
-    return F.sum(F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), 1))
+def beyond_exact(c: Column) -> Column:
+    """True for a value that the exact accumulator cannot carry."""
+    return c.isNotNull() & c.try_cast(EXACT_TYPE).isNull()
 
 
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: sum of the non-NULL doubles, as a double, NULL if none."""
     x = _col(c)
-    return F.when(_non_finite_count(x).isNotNull(), F.sum(x)).otherwise(
+    return F.when(F.count(F.when(beyond_exact(x), 1)) > 0, F.sum(x)).otherwise(
         exact_sum_decimal(x).cast("double")
     )
 
@@ -48,11 +49,6 @@ def exact_avg(c: Column | str) -> Column:
     return exact_sum(x) / F.count(x)
 
 
-def decimal_to_double(c: Column | str) -> Column:
-    """Convert an exact total back to the double reported to users."""
-    return _col(c).cast("double")
-
-
 def round_half_up(c: Column | str, places: int) -> Column:
     """Round half away from zero at the value's shortest decimal text.
 

@@ -3,9 +3,9 @@
 Reports often aggregate twice: first to the order or customer grain, which
 shrinks the data before it is shuffled or joined, then to the report's
 groups. An exact sum survives that only if its parts are carried along:
-the decimal total, the plain double total (used when a non-finite value
-makes the decimal meaningless), the count of non-finite values and the
-count of non-NULL values (the divisor of a mean).
+the decimal total, the plain double total (used when the group holds a value
+that the decimal cannot carry), the count of such values and the count of
+non-NULL values (the divisor of a mean).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.money import EXACT_TYPE
+from starmart.functions.money import EXACT_TYPE, beyond_exact
 
 
 def _col(c: Column | str) -> Column:
@@ -28,15 +28,14 @@ def sum_parts(c: Column | str, name: str) -> list[Column]:
         return [
             F.expr(f"sum(try_cast({x} AS {EXACT_TYPE})) AS `{name}__dec`"),
             F.expr(f"sum(CAST({x} AS double)) AS `{name}__dbl`"),
-            F.expr(f"count(CASE WHEN isnan({x}) OR abs({x}) = double('inf') THEN 1 END) AS `{name}__bad`"),
+            F.expr(f"count(CASE WHEN {x} IS NOT NULL AND try_cast({x} AS {EXACT_TYPE}) IS NULL THEN 1 END) AS `{name}__bad`"),
             F.expr(f"count({x}) AS `{name}__n`"),
         ]
     x = _col(c)
-    bad = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     return [
         F.sum(x.try_cast(EXACT_TYPE)).alias(f"{name}__dec"),
         F.sum(x.cast("double")).alias(f"{name}__dbl"),
-        F.count(F.when(bad, 1)).alias(f"{name}__bad"),
+        F.count(F.when(beyond_exact(x), 1)).alias(f"{name}__bad"),
         F.count(x).alias(f"{name}__n"),
     ]
 
@@ -56,6 +55,11 @@ def final_decimal(name: str) -> Column:
     return F.col(f"{name}__dec")
 
 
+def sum_exceeds(name: str, limit: float) -> Column:
+    """Whether the sum is above ``limit``: exactly, or as a double where the decimal cannot carry it."""
+    return F.expr(f"CASE WHEN `{name}__bad` > 0 THEN `{name}__dbl` > {float(limit)}D ELSE `{name}__dec` > CAST('{limit}' AS {EXACT_TYPE}) END")
+
+
 def final_avg(name: str) -> Column:
     """The mean of the non-NULL values, NULL when there were none."""
     return F.expr(

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import day_diff
 from starmart.functions.money import exact_avg, exact_sum, round_half_up
-from starmart.operators.measures import final_avg, final_decimal, final_sum, merge_parts, sum_parts
+from starmart.operators.measures import final_avg, final_decimal, final_sum, merge_parts, sum_exceeds, sum_parts
 from starmart.operators.ranking import top_k_with_rank
 
 DELIVERED = "delivered"
@@ -392,10 +392,9 @@ def customer_segments(
     ``key="customer_unique_id"`` tiers persons, taken from ``dim_customer``.
     """
     spend = _per_key_spend(fact, key, dim_customer)
-    exact = final_decimal("v")
     tier = None
     for name, threshold in tiers:
-        cond = exact > F.lit(threshold).cast("decimal(38,10)")
+        cond = sum_exceeds("v", threshold)
         tier = F.when(cond, F.lit(name)) if tier is None else tier.when(cond, F.lit(name))
     tier = F.lit(rest) if tier is None else tier.otherwise(F.lit(rest))
     tiered = spend.withColumn("customer_segment", tier)
@@ -622,17 +621,16 @@ def seller_scorecard(
         "order_count",
         round_half_up(final_avg("r"), 2).alias("avg_review_score"),
         round_half_up(F.col("dd_sum") / F.col("dd_n"), 1).alias("avg_delivery_days"),
-        final_decimal("v").alias("_exact_revenue"),
     )
     ranked = top_k_with_rank(
         stats,
-        value="_exact_revenue",
+        value="total_revenue",
         keep=F.col("order_count") >= min_orders,
         tie_breakers=["seller_id"],
         k=limit,
         rank_name="revenue_rank",
     )
-    return ranked.drop("_exact_revenue").orderBy("revenue_rank", "seller_id")
+    return ranked.orderBy("revenue_rank", "seller_id")
 
 
 def _late(delivered: str = "order_delivered_customer_date", promised: str = "order_estimated_delivery_date"):

@@ -159,6 +159,9 @@ def raw_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             ).alias("p")
         ).select("p.*")
         per_value = pairs.groupBy("pos", "column_name", "value").agg(F.count("*").alias("n"))
+        # One entry of no rows for each column, so that an empty table is reported too.
+        none = [(i + 1, c, None, 0) for i, c in enumerate(cols)]
+        per_value = per_value.unionByName(df.sparkSession.createDataFrame(none, "pos int, column_name string, value string, n bigint"))
         blank = F.col("value").isNotNull() & F.col("value").rlike(r"^\s*\z")
         per_col = per_value.groupBy("pos", "column_name").agg(
             F.sum("n").alias("row_count"),

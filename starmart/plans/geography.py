@@ -22,8 +22,7 @@ LNG_MIN, LNG_MAX = -74.0, -34.0
 
 # A zip prefix is five digits, so there are at most 100,000 centroids: a
 # table of that size may be replicated to every executor.
-ZIP_PREFIX_PATTERN = r"^[0-9]{5}$"
-MAX_ZIP_PREFIXES = 100_000
+ZIP_PREFIX_PATTERN = r"^[0-9]{5}\z"
 
 EARTH_RADIUS_KM = 6371.0088
 

@@ -327,7 +327,8 @@ def quarantine_raw_rejects(spark: SparkSession, raw_dir: str, quarantine_dir: st
     """
     rejects = diagnostics.tagged_rejects(read_raw_tables(spark, raw_dir, tuple(cleaning.REJECT_RULES)))
     write_partitioned(rejects, quarantine_dir, by=("source",))
-    return spark.read.parquet(quarantine_dir).select("source", "reason", "record")
+    # With an explicit schema, a table without a single reject reads as an empty one.
+    return spark.read.schema(rejects.schema).parquet(quarantine_dir).select("source", "reason", "record")
 
 
 def quarantine_raw_rejects_job(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ decides what each text means.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,19 +157,29 @@ def load_csv_mapped(
     if not paths:
         schema = ", ".join(f"`{t}` string" for t in mapping.values())
         return spark.createDataFrame([], schema)
-    df = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
-    )
-    # Every column is read, so the field-count check sees whole lines.
-    checked = df.select(*[F.col(c) for c in df.columns])
-    return checked.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+    def read(files: list[str]) -> DataFrame:
+        return (
+            spark.read.option("header", True)
+            .option("multiLine", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(files)
+        )
+
+    # A read takes the header of its first file for all, so files are read by header.
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        by_header.setdefault(tuple(read([path]).columns), []).append(path)
+    parts = []
+    for header, files in by_header.items():
+        # Every column is read, so the field-count check sees whole lines.
+        checked = read(files).select(*[F.col(f"`{c}`") for c in header])
+        parts.append(checked.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Types a raw column is tested for, most specific first, with the SQL test

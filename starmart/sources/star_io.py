@@ -183,6 +183,12 @@ CSV_OPTIONS = {
 }
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -218,7 +224,7 @@ def export_csv(spark: SparkSession, in_dir: str, out_dir: str, single_file: bool
             out.write.mode("overwrite").options(**CSV_OPTIONS).csv(join_path(out_dir, name))
             return (name, rows, None)
         except Exception as exc:  # a bad folder must not stop the others
-            return (name, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}")
+            return (name, None, f"{type(exc).__name__}: {exc}")
 
     results = concurrently(export, list_folders(spark, in_dir))
     schema = T.StructType(

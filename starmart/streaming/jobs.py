@@ -39,7 +39,7 @@ from starmart.operators.measures import final_avg, final_sum, merge_parts, sum_p
 from starmart.operators.modelling import build_star
 from starmart.plans import analytics
 from starmart.schemas import FACT_PARTITIONS, RAW_COLUMNS
-from starmart.sources.star_io import list_folders, read_table
+from starmart.sources.star_io import list_folders, path_exists, read_table
 
 STAGED_BATCH = "_batch"
 
@@ -155,7 +155,8 @@ def stream_daily_orders(
         stream.select("order_id", ts.alias("ts"))
         .filter(F.col("ts").isNotNull())
         .select("order_id", _utc_instant(F.col("ts")).alias("event_time"), F.to_date("ts").alias("purchase_date"))
-        .withWatermark("event_time", lateness)
+        # A row exactly as old as the allowance still counts; the watermark alone would drop it.
+        .withWatermark("event_time", f"{lateness} 1 millisecond")
         .dropDuplicates(["order_id", "event_time"])
     )
     daily = events.groupBy(F.window("event_time", "1 day"), "purchase_date").agg(F.count("*").alias("orders"))
@@ -230,11 +231,10 @@ class _StagedTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, source: str) -> DataFrame:
         schema = raw_schema(source).add(STAGED_BATCH, T.LongType())
-        try:
-            df = self.spark.read.schema(schema).parquet(f"{self.staging_dir}/{source}")
-        except Exception:  # nothing staged for this source yet
-            df = self.spark.createDataFrame([], schema)
-        return df.drop(STAGED_BATCH)
+        folder = f"{self.staging_dir}/{source}"
+        if path_exists(self.spark, folder):
+            return self.spark.read.schema(schema).parquet(folder).drop(STAGED_BATCH)
+        return self.spark.createDataFrame([], schema).drop(STAGED_BATCH)
 
     def __iter__(self):
         return iter(self.sources)
@@ -262,9 +262,9 @@ def stream_fact_orders(
     The purchase months holding them are then rewritten: the month's other
     rows are carried over through a table written in the staging folder
     (never read and overwritten in one pass), joined by the fresh rows, and
-    only those ``year=/month=`` folders are replaced. A replayed batch finds
-    its own rows among the carried ones, drops them as touched and writes
-    the same months again.
+    only those ``year=/month=`` folders are replaced. The carried rows are
+    complete before the first folder goes. A batch that was stopped in between
+    and runs again takes them from there, not from the half-replaced fact.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -276,7 +276,7 @@ def stream_fact_orders(
             .distinct()
         )
         # Keys of one batch: bounded by the batch, checked before replication.
-        keys = bounded_broadcast(touched, max_rows=5_000_000)
+        keys = bounded_broadcast(touched)
         staged = _StagedTables(spark, staging_dir, FACT_SOURCES)
         star = build_star({s: staged[s].join(keys, "order_id", "left_semi") for s in FACT_SOURCES})
         fresh = star.fact_orders
@@ -288,9 +288,12 @@ def stream_fact_orders(
         for y, m in months:
             wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
         carry_dir = f"{staging_dir}/_carry/{STAGED_BATCH}={batch_id}"
-        if _has_files(spark, target_dir):
+        carried_before = path_exists(spark, f"{carry_dir}/_SUCCESS")
+        if not carried_before and _has_files(spark, target_dir):
             kept = read_table(spark, target_dir, "fact_orders").filter(wanted).join(keys, "order_id", "left_anti")
             kept.write.mode("overwrite").parquet(carry_dir)
+            carried_before = True
+        if carried_before:
             carried = spark.read.schema(fresh.schema).parquet(carry_dir).select(*fresh.columns)
             fresh = fresh.unionByName(carried)
         (
@@ -314,10 +317,7 @@ def stream_fact_orders(
 
 def _has_files(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` already holds partition folders of a written table."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path)) and any(n.startswith(f"{FACT_PARTITIONS[0]}=") for n in list_folders(spark, folder))
+    return path_exists(spark, folder) and any(n.startswith(f"{FACT_PARTITIONS[0]}=") for n in list_folders(spark, folder))
 
 
 def stream_revenue_by_state(
@@ -380,10 +380,7 @@ _VERSION = "_version"
 
 def _latest_version(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame | None:
     """The newest per-state totals written before batch ``below`` (any batch when None)."""
-    try:
-        names = list_folders(spark, out_dir)
-    except Exception:  # nothing written yet
-        return None
+    names = list_folders(spark, out_dir) if path_exists(spark, out_dir) else []
     versions = [int(n.split("=", 1)[1]) for n in names if n.startswith(f"{_VERSION}=")]
     versions = [v for v in versions if below is None or v < below]
     if not versions:

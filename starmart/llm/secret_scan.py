@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text_columns import SPANS, match_spans, span_text
+from starmart.llm.text_columns import SPANS, let, match_spans, span_text
 
 Query = frozenset[frozenset[str]] | None
 """A choice of trigram sets; None asks for nothing, so every text is a candidate."""
@@ -129,8 +129,9 @@ def trigram_query(pattern: str) -> Query:
 
 def build_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """Postings of the given trigrams: ``trigram`` and the ``key`` of each document that holds it."""
-    held = F.filter(F.array(*[F.lit(t) for t in trigrams]), lambda t: F.contains(F.col("lowered"), t))
-    return docs.select("key", F.lower("text").alias("lowered")).select("key", F.explode(held).alias("trigram"))
+    all_trigrams = F.array(*[F.lit(t) for t in trigrams])
+    held = let(F.lower("text"), lambda lowered: F.filter(all_trigrams, lambda t: F.contains(lowered, t)))
+    return docs.select("key", F.explode(held).alias("trigram"))
 
 
 def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:

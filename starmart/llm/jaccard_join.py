@@ -14,7 +14,9 @@ Links found become connected components.
 
 Sketch words with fewer than two shingles are left out, as they would bring
 unrelated texts together. Small sketches are drawn several times over, so that
-the chance to miss a link for it stays under one in a million.
+the chance to miss a link for it stays under one in a million. Large sketches
+have many equal words where one would do, so a hash picks about ``PICKED`` of
+them, the same ones in every text; that leaves the same chance.
 
 A text without words has an empty set and links with nothing; a shorter text
 than a shingle is one shingle. Repeated rows and rows that share an id are
@@ -39,6 +41,8 @@ BAND = 1.6
 """Ratio of the largest to the smallest set size of a band."""
 CELL = 2000
 """Nodes that are compared in one cell; more are split into blocks."""
+PICKED = 48
+"""Sketch words that are joined, on average. At the least similarity a third of them is equal: none is with a chance of exp(-16)."""
 
 
 def shingle_sets(part: TextSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +103,10 @@ def sketch_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np
             xored = np.bitwise_xor.reduceat(mixed(values[order] ^ np.uint64(0x5BD1E995)), edges[:-1])[full]
             text = owner[order][edges[:-1]][full]
             word = place[order][edges[:-1]][full].astype(np.uint64)
-            keys.append(mixed(xored ^ mixed(word * np.uint64(1 << 16) + bands[text].astype(np.uint64) * np.uint64(8) + np.uint64(draw))))
-            texts.append(text)
+            key = mixed(xored ^ mixed(word * np.uint64(1 << 16) + bands[text].astype(np.uint64) * np.uint64(8) + np.uint64(draw)))
+            picked = (key >> np.uint64(32)) * words[text].astype(np.uint64) < np.uint64(PICKED << 32)
+            keys.append(key[picked])
+            texts.append(text[picked])
     if not keys:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     texts_all = np.concatenate(texts)

@@ -26,7 +26,16 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_powers: dict[int, np.ndarray] = {}
+
+
+class PowerTables(dict):
+    """Powers by their base. They travel to tasks empty, as each process computes its own faster than it loads them."""
+
+    def __reduce__(self):
+        return type(self), ()
+
+
+_powers = PowerTables()
 
 
 @dataclass

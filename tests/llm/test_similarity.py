@@ -4,8 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 
-from starmart.llm import contamination, jaccard_join
+from starmart.llm import contamination, jaccard_join, text_arrays
 from starmart.llm.components import connected_components
 from .conftest import words
 
@@ -65,3 +67,11 @@ def test_edited_benchmark_items_are_found(spark, odd_docs):
 
 def test_alignment_allows_for_gaps():
     assert contamination.alignment_score(np.array([9, 1, 2, 5, 3, 4]), np.array([1, 2, 3, 4])) == 7
+
+
+def test_hash_tables_do_not_travel_with_tasks():
+    part = next(text_arrays.text_slices(pa.array(["one two three"])))
+    expected = text_arrays.word_hashes(part, text_arrays.find_words(part))
+    packed = cloudpickle.dumps(text_arrays.word_hashes)
+    assert len(packed) < 100_000
+    assert (cloudpickle.loads(packed)(part, text_arrays.find_words(part)) == expected).all()

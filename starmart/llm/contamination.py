@@ -1,11 +1,10 @@
 """Finding test items of a benchmark in training texts.
 
-Words are compared in lower case and without punctuation. Each item is cut into
-stretches, and of each stretch the word n-gram that is in the fewest training
-texts becomes a seed. So every item has seeds, spread over its length, however
-often it was copied. Where a text holds a seed, the passage around it is
-aligned with the item by Smith-Waterman, word by word, which forgives changed,
-added and missing words. The score is the alignment's share of a perfect copy's.
+Words are compared in lower case and without punctuation. Every word n-gram of
+an item is a seed, so an edited copy is met wherever it kept a few words in a
+row. Where a text holds seeds, the passage around them is aligned with the item
+by Smith-Waterman, word by word, which forgives changed, added and missing
+words. The score is the alignment's share of a perfect copy's.
 
 The benchmark travels to the tasks in blocks of bounded size, and every block
 meets all texts. NULL texts and items count as empty and match nothing. An item
@@ -25,11 +24,11 @@ from pyspark.sql import functions as F
 from starmart.llm.text_arrays import find_words, shingle_hashes, text_slices, without_marks, word_hashes
 
 SEED_WORDS = 3
-STRETCH = 5
-"""N-grams of an item of which one becomes a seed."""
 LEAST_SCORE = 0.5
 BLOCK_BYTES = 32 << 20
 """Text of benchmark items that tasks hold at once."""
+ALIGNED_WORDS = 1 << 19
+"""Words of passages, about, that are aligned at once."""
 
 
 def _hashed(column: pa.Array):
@@ -50,50 +49,33 @@ def _found_in(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.nda
     return hit, at[hit]
 
 
-def text_frequency(texts: DataFrame, grams: np.ndarray) -> np.ndarray:
-    """In how many texts each of the sorted n-gram hashes occurs."""
-    shared = texts.sparkSession.sparkContext.broadcast(grams)
+def alignment_score(passage: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Best local alignment of two word sequences: 2 for an equal word, -1 for a changed, added or missing one.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch in batches:
-            for _, first_word, _, found, start in _hashed(batch.column("text")):
-                hit, gram = _found_in(found, table)
-                text = np.searchsorted(first_word, start[hit], side="right") - 1
-                once = np.unique(text * len(table) + gram) % max(1, len(table))
-                grams_here, n = np.unique(once, return_counts=True)
-                yield pa.record_batch({"gram": grams_here.astype(np.int64), "n": n.astype(np.int64)})
-
-    rows = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(len(grams), dtype=np.int64)
-    for row in rows:
-        counts[row["gram"]] = row["n"]
-    return counts
-
-
-def alignment_score(passage: np.ndarray, item: np.ndarray) -> int:
-    """Best local alignment of two word sequences: 2 for an equal word, -1 for a changed, added or missing one."""
-    steps = np.arange(len(passage) + 1)
-    row = np.zeros(len(passage) + 1, dtype=np.int64)
-    best = 0
-    for word in item:
+    Of two matrices, each row of the one is aligned with the same row of the other.
+    """
+    steps = np.arange(passage.shape[-1] + 1)
+    row = np.zeros((*passage.shape[:-1], len(steps)), dtype=np.int64)
+    best = row.max(axis=-1)
+    for word in np.moveaxis(item, -1, 0):
         here = np.maximum(row - 1, 0)
-        here[1:] = np.maximum(here[1:], row[:-1] + np.where(passage == word, 2, -1))
-        row = np.maximum.accumulate(here + steps) - steps
-        best = max(best, int(row.max()))
+        here[..., 1:] = np.maximum(here[..., 1:], row[..., :-1] + np.where(passage == word[..., None], 2, -1))
+        row = np.maximum.accumulate(here + steps, axis=-1) - steps
+        best = np.maximum(best, row.max(axis=-1))
     return best
 
 
-def _seeds(first_word: np.ndarray, grams: np.ndarray, start: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rarest n-gram of every stretch: hash, item and place in the item, sorted by hash."""
+def _rows(values: np.ndarray, low: np.ndarray, high: np.ndarray, filler: int) -> np.ndarray:
+    """The ranges [low, high) of the values as rows of a matrix, filled up at their ends."""
+    at = low[:, None] + np.arange((high - low).max())
+    return np.where(at < high[:, None], values[np.minimum(at, len(values) - 1)], np.uint64(filler))
+
+
+def _seeds(first_word: np.ndarray, grams: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every n-gram of every item, sorted: hash, item and place in the item."""
     item = np.searchsorted(first_word, start, side="right") - 1
-    stretch = (start - first_word[item]) // STRETCH
-    order = np.lexsort((start, counts, stretch, item))
-    head = np.ones(len(order), dtype=bool)
-    head[1:] = (item[order][1:] != item[order][:-1]) | (stretch[order][1:] != stretch[order][:-1])
-    chosen = order[head]
-    chosen = chosen[np.argsort(grams[chosen], kind="stable")]
-    return grams[chosen], item[chosen], start[chosen] - first_word[item[chosen]]
+    order = np.argsort(grams, kind="stable")
+    return grams[order], item[order], (start - first_word[item])[order]
 
 
 def _block_matches(texts: DataFrame, items: pa.Table, least_score: float) -> DataFrame:
@@ -107,16 +89,15 @@ def _block_matches(texts: DataFrame, items: pa.Table, least_score: float) -> Dat
         starts.append(start + base)
         first.append(first_word[1:] + base)
     words, grams, starts, first_word = (np.concatenate(x) for x in (words, grams, starts, first))
-    kinds, kind = np.unique(grams, return_inverse=True)
-    seeds = _seeds(first_word, grams, starts, text_frequency(texts, kinds)[kind])
-    shared = texts.sparkSession.sparkContext.broadcast((*seeds, words, first_word, items.column("item_id").to_numpy()))
+    shared = texts.sparkSession.sparkContext.broadcast((*_seeds(first_word, grams, starts), words, first_word, items.column("item_id").to_numpy()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed, seed_item, seed_place, item_words, item_first, item_id = shared.value
-        known: dict[tuple[int, bytes], int] = {}
         for batch in batches:
             for part, text_first, hashes, found, start in _hashed(batch.column("text")):
                 hit, at = _found_in(found, seed)
+                if not len(hit):
+                    continue
                 # A seed may belong to several items; they stand side by side.
                 copies = np.searchsorted(seed, seed[at], side="right") - at
                 hit = np.repeat(hit, copies)
@@ -124,27 +105,30 @@ def _block_matches(texts: DataFrame, items: pa.Table, least_score: float) -> Dat
                 text = np.searchsorted(text_first, start[hit], side="right") - 1
                 item, size = seed_item[at], np.diff(item_first)[seed_item[at]]
                 begin = start[hit] - seed_place[at]
-                # Seeds of one copy point to nearly the same beginning; one alignment serves them.
+                # Seeds of one copy point to nearly the same beginning; one alignment serves all that do.
                 spot = begin // np.maximum(size, 8)
-                _, one = np.unique(np.stack((text, item, spot)), axis=1, return_index=True)
-                best: dict[tuple[int, int], float] = {}
-                for i in one.tolist():
-                    slack = int(size[i]) // 2 + 4
-                    low, high = max(int(text_first[text[i]]), int(begin[i]) - slack), min(int(text_first[text[i] + 1]), int(begin[i] + size[i]) + slack)
-                    passage = hashes[low:high]
-                    key = (int(item[i]), passage.tobytes())
-                    if key not in known:
-                        if len(known) > 50_000:
-                            known.clear()
-                        known[key] = alignment_score(passage, item_words[item_first[item[i]] : item_first[item[i] + 1]])
-                    pair = (int(text[i]), int(item[i]))
-                    best[pair] = max(best.get(pair, 0.0), known[key] / (2 * int(size[i])))
-                good = [(t, i, s) for (t, i), s in best.items() if s >= least_score]
-                if good:
-                    rows = pa.array([part.first + t for t, _, _ in good], pa.int64())
+                order = np.lexsort((spot, item, text))
+                text, item, size, spot = text[order], item[order], size[order], spot[order]
+                head = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (spot[1:] != spot[:-1])))
+                text, item, size = text[head], item[head], size[head]
+                begin, slack = begin[order][head], size // 2 + 4
+                low, high = np.maximum(text_first[text], begin - slack), np.minimum(text_first[text + 1], begin + size + slack)
+                score = np.zeros(len(head))
+                by_size = np.argsort(size, kind="stable")
+                done = 0
+                while done < len(head):
+                    some = by_size[done : done + max(1, ALIGNED_WORDS // (8 * int(size[by_size[done]])))]
+                    some = some[size[some] <= 2 * size[some[0]]]
+                    done += len(some)
+                    items_here = _rows(item_words, item_first[item[some]], item_first[item[some] + 1], 1)
+                    score[some] = alignment_score(_rows(hashes, low[some], high[some], 0), items_here) / (2 * size[some])
+                good = np.flatnonzero(score >= least_score)
+                if len(good):
+                    pairs = np.flatnonzero(np.append(True, (text[good][1:] != text[good][:-1]) | (item[good][1:] != item[good][:-1])))
+                    rows = pa.array(part.first + text[good][pairs], pa.int64())
                     yield pa.record_batch({
                         "doc_id": batch.column("doc_id").take(rows), "text_key": batch.column("text_key").take(rows),
-                        "item_id": pa.array([int(item_id[i]) for _, i, _ in good], pa.int64()), "score": pa.array([s for _, _, s in good], pa.float64()),
+                        "item_id": pa.array(item_id[item[good][pairs]], pa.int64()), "score": np.maximum.reduceat(score[good], pairs),
                     })
 
     return texts.mapInArrow(align, "doc_id long, text_key long, item_id long, score double")

@@ -65,6 +65,16 @@ def test_edited_benchmark_items_are_found(spark, odd_docs):
     assert contamination.find_benchmark_items(odd_docs, bench.limit(0)).count() == 0
 
 
+def test_copies_with_an_edit_every_few_words_are_found(spark):
+    # Made up for the test: each copy has every 7th to 10th word replaced, and is the only one of its item.
+    items = [(step, words(30 + step, 40)) for step in range(7, 11)]
+    texts = [(i, f"{words(50 + i, 60)} {' '.join('edited' if k % i == i // 2 else w for k, w in enumerate(t.split()))} {words(60 + i, 60)}") for i, t in items]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = contamination.find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(7, 11)}
+    assert all(r["score"] > 0.75 for r in found)
+
+
 def test_alignment_allows_for_gaps():
     assert contamination.alignment_score(np.array([9, 1, 2, 5, 3, 4]), np.array([1, 2, 3, 4])) == 7
 

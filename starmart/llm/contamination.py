@@ -71,11 +71,15 @@ def _rows(values: np.ndarray, low: np.ndarray, high: np.ndarray, filler: int) ->
     return np.where(at < high[:, None], values[np.minimum(at, len(values) - 1)], np.uint64(filler))
 
 
-def _seeds(first_word: np.ndarray, grams: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every n-gram of every item, sorted: hash, item and place in the item."""
+def _seeds(first_word: np.ndarray, grams: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every n-gram of every item, sorted: hash, item, and its first and last place in the item."""
     item = np.searchsorted(first_word, start, side="right") - 1
-    order = np.argsort(grams, kind="stable")
-    return grams[order], item[order], (start - first_word[item])[order]
+    order = np.lexsort((start, item, grams))
+    grams, item, place = grams[order], item[order], (start - first_word[item])[order]
+    head = np.ones(len(order), dtype=bool)
+    head[1:] = (grams[1:] != grams[:-1]) | (item[1:] != item[:-1])
+    head = np.flatnonzero(head)
+    return grams[head], item[head], place[head], place[np.append(head[1:], len(order)) - 1] if len(order) else place
 
 
 def _block_matches(texts: DataFrame, items: pa.Table, least_score: float) -> DataFrame:
@@ -92,7 +96,7 @@ def _block_matches(texts: DataFrame, items: pa.Table, least_score: float) -> Dat
     shared = texts.sparkSession.sparkContext.broadcast((*_seeds(first_word, grams, starts), words, first_word, items.column("item_id").to_numpy()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed, seed_item, seed_place, item_words, item_first, item_id = shared.value
+        seed, seed_item, seed_place, seed_last, item_words, item_first, item_id = shared.value
         for batch in batches:
             for part, text_first, hashes, found, start in _hashed(batch.column("text")):
                 hit, at = _found_in(found, seed)
@@ -111,8 +115,10 @@ def _block_matches(texts: DataFrame, items: pa.Table, least_score: float) -> Dat
                 text, item, size, spot = text[order], item[order], size[order], spot[order]
                 head = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (spot[1:] != spot[:-1])))
                 text, item, size = text[head], item[head], size[head]
-                begin, slack = begin[order][head], size // 2 + 4
-                low, high = np.maximum(text_first[text], begin - slack), np.minimum(text_first[text + 1], begin + size + slack)
+                # A copy with more added words than this scores too little.
+                slack = np.ceil(2 * size * (1 - least_score)).astype(np.int64)
+                low = np.maximum(text_first[text], np.minimum.reduceat((start[hit] - seed_last[at])[order], head) - slack)
+                high = np.minimum(text_first[text + 1], np.maximum.reduceat(begin[order], head) + size + slack)
                 score = np.zeros(len(head))
                 by_size = np.argsort(size, kind="stable")
                 done = 0

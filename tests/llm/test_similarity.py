@@ -75,6 +75,16 @@ def test_copies_with_an_edit_every_few_words_are_found(spark):
     assert all(r["score"] > 0.75 for r in found)
 
 
+def test_a_stray_hit_before_a_copy_does_not_cut_it(spark):
+    # Made up for the test: every fifth word of the copy is replaced, and the item's first words also stand 39 words ahead.
+    item = words(70, 40)
+    copy = ["edited" if k % 5 == 4 else w for k, w in enumerate(item.split())]
+    text = [*words(71, 80).split(), *item.split()[:3], *words(72, 36).split(), *copy, *words(73, 80).split()]
+    docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    found = contamination.find_benchmark_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r["item_id"], round(r["score"], 2)) for r in found] == [(7, 0.7)]
+
+
 def test_alignment_allows_for_gaps():
     assert contamination.alignment_score(np.array([9, 1, 2, 5, 3, 4]), np.array([1, 2, 3, 4])) == 7
 

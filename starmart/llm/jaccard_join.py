@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -172,14 +172,15 @@ def _meeting_cells(keyed: DataFrame) -> DataFrame:
     return homes.join(moved.withColumnRenamed("node", "home"), "home").select("cell", "node").distinct()
 
 
-def similar_components(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
-    """Each document's number of shingles and the smallest ``doc_id`` that links lead to.
+def _row_key() -> Column:
+    """A number for each pair of id and text, of which either may be NULL."""
+    return F.xxhash64("doc_id", "text")
 
-    Two documents link when the sets of their ``width``-word shingles have a
-    Jaccard similarity of at least ``percent`` hundredths.
-    """
+
+def _linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each row's ``doc_id``, ``row_key`` and ``n_shingles``, with the ``root`` and least id of its component, if it has words."""
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", _row_key().alias("row_key"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,13 +189,14 @@ def similar_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
                 keys, owner = sketch_keys(hashes, first, percent)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(part.first, part.count),
+                    "row_key": batch.column("row_key").slice(part.first, part.count),
                     "n_shingles": np.diff(first).astype(np.int64),
                     "node": set_nodes(hashes, first),
                     "keys": _lists(keys, np.searchsorted(owner, np.arange(part.count + 1))),
                 })
 
     folder = fresh_folder(spark, "sketches")
-    texts.mapInArrow(sketch, "doc_id long, n_shingles long, node long, keys array<long>").write.parquet(folder)
+    texts.mapInArrow(sketch, "doc_id long, row_key long, n_shingles long, node long, keys array<long>").write.parquet(folder)
     sketched = spark.read.parquet(folder)
     nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"))
     cells_folder = fresh_folder(spark, "cells")
@@ -236,15 +238,29 @@ def similar_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
     roots = connected_components(members.select("cell", "node", "shingles").mapInArrow(compare, "a long, b long"))
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    by_node = rooted.join(smallest, "root").select("node", "component_id")
+    by_node = rooted.join(smallest, "root").select("node", "root", "component_id")
+    return sketched.select("doc_id", "row_key", "n_shingles", "node").join(by_node, "node", "left").drop("node")
+
+
+def similar_components(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
+    """Each document's number of shingles and the smallest ``doc_id`` that links lead to.
+
+    Two documents link when the sets of their ``width``-word shingles have a
+    Jaccard similarity of at least ``percent`` hundredths.
+    """
     empty = F.col("n_shingles") == 0
-    return sketched.select("doc_id", "n_shingles", "node").join(by_node, "node", "left").select(
+    return _linked_rows(docs, width, percent).select(
         "doc_id", "n_shingles", F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each component, the rows with the smallest id stay, once each."""
-    kept = similar_components(docs, width, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    joined = rows.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return joined.select("row.*")
+    """The documents without near copies: of each component one row stays, with the smallest id.
+
+    Texts without words stay too, but of rows that repeat both id and text only one.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = _linked_rows(docs, width, percent).groupBy(F.coalesce("root", "row_key")).agg(first.alias("row_key")).select("row_key")
+    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name.lower() not in ("doc_id", "text")]
+    tie = F.xxhash64(F.to_json(F.struct(*others))) if others else F.lit(0)
+    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"), tie.alias("tie"))
+    return rows.join(kept, "row_key", "left_semi").groupBy("row_key").agg(F.min_by("row", "tie").alias("row")).select("row.*")

@@ -46,6 +46,14 @@ def test_one_of_each_group_stays(odd_docs):
     assert 1 in ids and not {2, 3, 4, 9} & set(ids) and {5, 6, 7, 8, 13, None} <= set(ids)
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b = words(80, 60), words(81, 60)
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, b, "x"), (3, b + " end", "x"), (3, words(82, 60), "x"), (2, b + " more", "x"), (None, a, "x"), (4, "", "x"), (4, "", "x"), (5, "", "x")]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 2, 3, 4, 5]
+    assert {r["text"] for r in kept if r["doc_id"] == 3} == {words(82, 60)}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["root"] for r in connected_components(links).collect()}

@@ -13,11 +13,15 @@ blocks meet in a cell of their own, so no task grows with a group of copies.
 Links found become connected components.
 
 Sketch words with fewer than two shingles are left out, as they would bring
-unrelated texts together. Small sketches are drawn several times over, so that
-the chance to miss a link for it stays under one in a million. Large sketches
+unrelated texts together. Short sketches are drawn several times over, so that
+the chance to miss a link for it stays under one in ten million. Large sketches
 have many equal words where one would do, so a hash picks about ``PICKED`` of
 them, the same ones in every text; that leaves the same chance.
 
+Small sets have too few sketch words for that. They are joined without a miss,
+by pairs of their shingles: two similar sets have at least two shingles in
+common among the first few of each, in the order of their hashes.
+
 A text without words has an empty set and links with nothing; a shorter text
 than a shingle is one shingle. Repeated rows and rows that share an id are
 nodes by their texts.
@@ -42,7 +46,9 @@ BAND = 1.6
 CELL = 2000
 """Nodes that are compared in one cell; more are split into blocks."""
 PICKED = 48
-"""Sketch words that are joined, on average. At the least similarity a third of them is equal: none is with a chance of exp(-16)."""
+"""Sketch words that are joined, on average. At the least similarity a third of them is equal."""
+SMALL = 24
+"""Shingles of the largest set that is joined by pairs of shingles."""
 
 
 def shingle_sets(part: TextSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,23 +78,44 @@ def _largest(bands: np.ndarray) -> np.ndarray:
     return np.ceil(BAND ** (bands + 1.0) + 1e-6)
 
 
+def pair_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Join keys of small sets, and of those that a small set can link to, and the text each belongs to.
+
+    A set of n shingles shares at least ``percent`` hundredths of them with any
+    it links to. So the first two in common are among its first
+    n (100 - percent) / 100 + 2. ``percent`` has to be above 50.
+    """
+    sizes = np.diff(first)
+    # Smaller sets link only with equal ones, which are one node.
+    texts = np.flatnonzero((sizes * (100 - percent) >= percent) & (sizes * percent <= 100 * SMALL))
+    leading = np.minimum(sizes[texts] * (100 - percent) // 100 + 2, sizes[texts])
+    keys, owners = [], []
+    for j in range(1, leading.max(initial=0)):
+        inside = texts[leading > j]
+        second = mixed(hashes[first[inside] + j] ^ np.uint64(0x5BD1E995))
+        for i in range(j):
+            keys.append(mixed(hashes[first[inside] + i] + second))
+            owners.append(inside)
+    return keys, owners
+
+
 def sketch_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sketch words as join keys, and the text each belongs to.
+    """Join keys, and the text each belongs to: pairs of shingles for small sets, sketch words for larger ones.
 
     A set also takes part in the next band if a larger set there can link to it.
     """
     sizes = np.diff(first)
     text_of = np.repeat(np.arange(len(sizes)), sizes)
     own = _bands(sizes)
-    keys, texts = [], []
+    keys, texts = pair_keys(hashes, first, percent)
     for step in (0, 1):
         bands = own + step
-        takes_part = (sizes > 0) & ((step == 0) | (_bands(sizes * 100 / percent + 1e-6) > own))
+        takes_part = (sizes > SMALL) & ((step == 0) | (_bands(sizes * 100 / percent + 1e-6) > own))
         # Sets of a and b elements link only if they differ in at most (a + b) (100 - p) / (100 + p).
         words = (2 * _largest(bands) * (100 - percent) // (100 + percent)).astype(np.int64) + 1
         takes_part &= words > 1
         for draw in range(4):
-            drawn = takes_part & (words < (1 << 62 if draw == 0 else 24 if draw == 1 else 6))
+            drawn = takes_part & (words < (1 << 62 if draw == 0 else 32 if draw == 1 else 12))
             inside = drawn[text_of]
             if not inside.any():
                 continue

@@ -39,6 +39,21 @@ def test_components_match_all_pairs(spark, odd_docs, odd_texts, monkeypatch):
     assert Counter(map(tuple, found.collect())) == components(chain, 85)
 
 
+def test_small_sets_that_link_share_a_key():
+    draw = np.random.default_rng(5)
+    for percent in (80, 85):
+        for size in range(2, 31):
+            for other in range(size, size * 100 // percent + 1):
+                common = -(-percent * (size + other) // (100 + percent))
+                if common > size or size > jaccard_join.SMALL:
+                    continue
+                for _ in range(40):
+                    pool = draw.integers(1, 1 << 63, size + other - common).astype(np.uint64)
+                    a, b = np.sort(pool[:size]), np.sort(pool[size - common :])
+                    keys, owner = jaccard_join.sketch_keys(np.concatenate((a, b)), np.array([0, size, size + other]), percent)
+                    assert (a.tolist() == b.tolist()) or np.intersect1d(keys[owner == 0], keys[owner == 1]).size, (percent, size, other)
+
+
 def test_one_of_each_group_stays(odd_docs):
     kept = jaccard_join.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns

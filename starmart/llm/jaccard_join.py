@@ -225,7 +225,7 @@ def _linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     folder = fresh_folder(spark, "sketches")
     texts.mapInArrow(sketch, "doc_id long, row_key long, n_shingles long, node long, keys array<long>").write.parquet(folder)
     sketched = spark.read.parquet(folder)
-    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"))
+    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min("row_key").alias("row_key"))
     cells_folder = fresh_folder(spark, "cells")
     _meeting_cells(sketched.where("n_shingles > 0")).write.parquet(cells_folder)
     cells = spark.read.parquet(cells_folder)
@@ -236,8 +236,8 @@ def _linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 hashes, first = shingle_sets(part, width)
                 yield pa.record_batch({"node": set_nodes(hashes, first), "shingles": _lists(hashes.view(np.int64), first)})
 
-    wanted = cells.select("node").distinct().join(nodes, "node").select(F.col("least_id").alias("doc_id")).distinct()
-    found = texts.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "node long, shingles array<long>")
+    wanted = cells.select("node").distinct().join(nodes, "node").select("row_key")
+    found = texts.join(wanted, "row_key", "left_semi").mapInArrow(sets, "node long, shingles array<long>")
     blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("cell", F.least("mine", other), F.greatest("mine", other)))
@@ -263,7 +263,7 @@ def _linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 yield pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     roots = connected_components(members.select("cell", "node", "shingles").mapInArrow(compare, "a long, b long"))
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = nodes.drop("row_key").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     by_node = rooted.join(smallest, "root").select("node", "root", "component_id")
     return sketched.select("doc_id", "row_key", "n_shingles", "node").join(by_node, "node", "left").drop("node")

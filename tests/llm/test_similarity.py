@@ -39,6 +39,13 @@ def test_components_match_all_pairs(spark, odd_docs, odd_texts, monkeypatch):
     assert Counter(map(tuple, found.collect())) == components(chain, 85)
 
 
+def test_links_run_through_texts_without_an_id(spark):
+    base = words(90, 100).split()
+    chain = [(i, " ".join([f"x{k}" for k in range(n)] + base[n:])) for i, n in ((1, 0), (None, 7), (2, 11))]
+    found = jaccard_join.similar_components(spark.createDataFrame(chain, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == components(chain, 85) == Counter([(1, 97, 1), (None, 97, 1), (2, 97, 1)])
+
+
 def test_small_sets_that_link_share_a_key():
     draw = np.random.default_rng(5)
     for percent in (80, 85):

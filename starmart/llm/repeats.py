@@ -11,9 +11,10 @@ the samples at hand gives the longest match at each place. Where it reaches 400
 bytes, the bytes are marked.
 
 Equal contexts are counted first and indexed once, so copies cost little. A
-hash with very many different contexts (the edges of a passage that a third of
-all texts share) does not go to one task: its windows are hashed and counted by
-a shuffle, exactly.
+hash with more contexts than an index may hold (the edges of a passage that a
+third of all texts share) does not go to one task: its windows are hashed and
+counted by a shuffle, exactly. So no task needs more memory than for its longest
+text and one index, whose size is bounded in bytes.
 
 Matches never cross texts. A NULL text counts as empty. Repeated rows are
 copies of each other and lose their repeated strings like any text.
@@ -28,15 +29,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.task_groups import row_groups
+from starmart.llm.task_groups import byte_groups, byte_slices
 from starmart.llm.text_arrays import TextSlice, mixed, prefix_hashes, range_hashes, text_slices
 from starmart.sources.storage import fresh_folder
 
 GRAM = 32
-SHARED_CONTEXTS = 2000
-"""Different contexts under one hash that a task indexes; more are counted window by window."""
-INDEX_ROWS = 2000
-"""Contexts, about, that share one index."""
+INDEX_BYTES = 512 << 10
+"""Bytes of contexts that share one index. If the contexts of one hash have more, their windows are counted instead."""
+PART_BYTES = 1 << 20
+"""Bytes of texts whose windows a task files at once."""
+LONGEST_CONTEXT = 4096
+"""Windows in a context at most; a text that repeats itself for longer has several contexts with the same hash."""
 
 
 def window_contexts(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,6 +71,11 @@ def window_contexts(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarra
     last = np.append(first[1:], starts) - 1
     keep = inside[first]
     first, last = first[keep], last[keep]
+    pieces = (last - first) // LONGEST_CONTEXT + 1
+    if (pieces > 1).any():
+        piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        first, last = np.repeat(first, pieces) + piece * LONGEST_CONTEXT, np.repeat(last, pieces)
+        last = np.minimum(last, first + LONGEST_CONTEXT - 1)
     # In its block, every place of a context's least hash has no lesser one before it, or none after it.
     places = np.flatnonzero((grams == ahead[: len(grams)]) | (grams == behind[: len(grams)]))
     kinds, kind = np.unique(grams[places], return_inverse=True)
@@ -148,6 +156,8 @@ def repeated_windows(data: np.ndarray, first: np.ndarray, length: int) -> np.nda
 def _runs(starts: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Covered byte runs per text: text number, start and end within the text."""
     at = np.flatnonzero(starts)
+    if not len(at):
+        return at, at, at
     text = np.searchsorted(first, at, side="right") - 1
     new = np.ones(len(at), dtype=bool)
     new[1:] = (text[1:] != text[:-1]) | (at[1:] > at[:-1] + length)
@@ -168,7 +178,7 @@ def _covered_runs(contexts: DataFrame, length: int) -> DataFrame:
     """Runs that the index finds in contexts (gram, context, bytes): ``start`` and ``end`` within the context."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in row_groups(batches, "gram", INDEX_ROWS):
+        for table in byte_groups(batches, "gram", "bytes", INDEX_BYTES):
             data, first = _context_bytes(table)
             text, start, end = _runs(repeated_windows(data, first, length), first, length)
             found = table.select(["gram", "context"]).take(pa.array(text)).combine_chunks()
@@ -184,8 +194,8 @@ def _counted_runs(contexts: DataFrame, length: int) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(0, batch.num_rows, INDEX_ROWS):
-                table = pa.Table.from_batches([batch.slice(row, INDEX_ROWS)])
+            for some in byte_slices(batch, "bytes", INDEX_BYTES):
+                table = pa.Table.from_batches([some])
                 data, first = _context_bytes(table)
                 at = np.arange(max(0, len(data) - length + 1))
                 text = np.searchsorted(first, at, side="right") - 1
@@ -211,7 +221,7 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), PART_BYTES):
                 text, gram, first, end, twice = window_contexts(part, length)
                 rows = pa.array(part.first + text)
                 yield pa.record_batch({
@@ -233,7 +243,7 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     same_row = F.expr("doc_id <=> asked_id")
     taken = texts.join(asked.withColumnRenamed("doc_id", "asked_id"), "text_key").where(same_row).select(F.col("text").cast("binary").alias("bytes"), F.explode("asked").alias("c"))
     cut = taken.select("c.gram", "c.context", F.expr("substring(bytes, cast(c.start + 1 as int), cast(c.end - c.start as int))").alias("bytes")).dropDuplicates(["gram", "context"])
-    common = shared.where("differ").groupBy("gram").agg(F.count("*").alias("contexts")).where(F.col("contexts") > SHARED_CONTEXTS).select("gram")
+    common = shared.where("differ").groupBy("gram").agg(F.sum(F.col("at.end") - F.col("at.start")).alias("size")).where(F.col("size") > INDEX_BYTES).select("gram")
     runs = _covered_runs(cut.join(common, "gram", "left_anti"), length)
     if common.limit(1).count():
         runs = runs.unionByName(_counted_runs(cut.join(common, "gram", "left_semi"), length))
@@ -251,7 +261,7 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     marked = texts.select("doc_id", F.col("text").cast("binary").alias("bytes"), F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (some for rows in batches for some in byte_slices(rows, "bytes", PART_BYTES)):
             kept, removed, spans = [], [], []
             for text, starts, ends in zip(batch.column("bytes"), batch.column("starts"), batch.column("ends"), strict=True):
                 text = text.as_py()

@@ -3,7 +3,10 @@
 import hashlib
 from collections import Counter
 
+import pyarrow as pa
+
 from starmart.llm import repeats
+from starmart.llm.task_groups import byte_groups, byte_slices
 
 
 def expected(texts, length):
@@ -26,6 +29,18 @@ def test_every_repeated_byte_goes(odd_docs, odd_texts):
 
 
 def test_common_contexts_are_counted_exactly(odd_docs, odd_texts, monkeypatch):
-    monkeypatch.setattr(repeats, "SHARED_CONTEXTS", 1)
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 300)
+    monkeypatch.setattr(repeats, "LONGEST_CONTEXT", 50)
     assert Counter(map(tuple, repeats.repeat_report(odd_docs, 100).collect())) == expected(odd_texts, 100)
     assert repeats.repeat_report(odd_docs.limit(0)).count() == 0
+
+
+def test_an_index_stays_within_its_bound():
+    keys = [k for k in range(300) for _ in range(1 + k % 7)]
+    rows = pa.record_batch({"gram": pa.array(keys, pa.int64()), "bytes": pa.array([b"x" * 100] * len(keys))})
+    batches = [rows.slice(at, 250) for at in range(0, len(keys), 250)]
+    tables = list(byte_groups(iter(batches), "gram", "bytes", 1000))
+    assert max(t.num_rows for t in tables) <= 10
+    assert [k for t in tables for k in t.column("gram").to_pylist()] == keys
+    assert sum(len(set(t.column("gram").to_pylist())) for t in tables) == 300
+    assert [s.num_rows for s in byte_slices(rows.slice(0, 25), "bytes", 1050)] == [10, 10, 5]

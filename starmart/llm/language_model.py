@@ -1,26 +1,33 @@
 """Scoring texts with a log-bilinear language model.
 
 Tokens are words with A-Z in lower case, and one end per text. The most
-frequent words are units of their own; every other word belongs to one of a
-fixed number of classes, by a hash of its last two bytes. The model predicts
-the next unit from the two before it: their vectors, each through a matrix of
-its place, sum to a predicted vector, whose product with the vectors of all
-units gives the scores. It is trained in numpy with noise-contrastive
-estimation on the counts of unit triples in all training texts. A batched
-matrix product over all contexts then gives normalised log-probabilities, a
-table of fixed size. Within a class, words share its probability by their
-smoothed counts.
+frequent words are units of their own; every other word belongs to a class, by
+its last two bytes. The number of units grows with the cube root of the
+corpus, up to what a task can hold. The model predicts the next unit from the
+two before it: their vectors, each through a matrix of its place, sum to a
+predicted vector, whose product with the vectors of all units gives the scores.
+
+Training reads every text that is not held out. Each Spark task passes over its
+own part in numpy, by noise-contrastive estimation, starting from the model
+that the pass before left; the parts' models are then averaged by their tokens.
+
+As a score is a sum over the two places, its exponential is a product, and one
+matrix product gives the normaliser of every context. So the probabilities of
+all units after a context add up to 1. Within a class, words share its
+probability by their smoothed counts.
 
 Counts of words cover all training texts and stay distributed. Frequent words'
 counts travel to the tasks as a table of bounded size; the others' are joined.
 
 A NULL text counts as empty and has one token, its end. Repeated rows are
-scored alike. Without training texts every unit is equally likely.
+scored alike. An empty table gives no rows. Without training texts every unit
+is equally likely.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,30 +37,57 @@ from pyspark.sql import functions as F
 from starmart.llm.text_arrays import TextSlice, Words, find_words, text_slices, word_hashes
 from starmart.sources.storage import fresh_folder
 
-UNITS = 128
-CLASSES = 64
-OWN_UNITS = UNITS - CLASSES - 1
-"""Words with a unit of their own; the last unit is the end of a text."""
-END = UNITS - 1
+LEAST_UNITS = 128
+MOST_UNITS = 2048
+"""Units at most: a task holds three tables of this size squared (4 bytes an entry)."""
 END_HASH = 0
-FREQUENT = 1_000_000
-"""Words whose counts each task holds in memory (16 bytes each)."""
+FREQUENT = 250_000
+"""Words at most whose counts each task holds in memory (16 bytes each)."""
 DIMENSIONS = 24
-STEPS = 1200
-BATCH = 1024
-NOISE = 16
+PASSES = 2
+NOISE = 32
+"""Units that each batch of tokens is told apart from."""
+PART_BYTES = 2 << 20
+"""Bytes of texts that a task works on at once."""
+_FIXED = 1_000_000
+"""Parameters are averaged as whole millionths, so that the order of the sum does not matter."""
+
+
+@dataclass
+class Units:
+    """How words map to units: own words first, then classes, then the end of a text."""
+
+    count: int
+    own: np.ndarray
+    """Hashes of the words with units of their own, sorted."""
+
+    @property
+    def end(self) -> int:
+        return self.count - 1
+
+    @property
+    def classes(self) -> int:
+        return self.count - 1 - len(self.own)
+
+    def of_words(self, part: TextSlice, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """The unit of every word of a slice."""
+        units = len(self.own) + word_endings(part, words) % self.classes
+        if len(self.own):
+            at = np.minimum(np.searchsorted(self.own, hashes), len(self.own) - 1)
+            known = self.own[at] == hashes
+            units[known] = at[known]
+        return units
+
+
+def word_endings(part: TextSlice, words: Words) -> np.ndarray:
+    """A number for the last two bytes of every word, by which rare words are put into classes."""
+    last = part.data[words.ends - 1].astype(np.int64)
+    return last * 31 + part.data[np.maximum(words.starts, words.ends - 2)].astype(np.int64) * 17
 
 
-def _units(part: TextSlice, words: Words, hashes: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The unit of every word; ``own`` holds the hashes of words with units of their own, sorted."""
-    last = part.data[words.ends - 1].astype(np.int64)
-    before = part.data[np.maximum(words.starts, words.ends - 2)].astype(np.int64)
-    units = OWN_UNITS + (last * 31 + before * 17) % CLASSES
-    if len(own):
-        at = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
-        known = own[at] == hashes
-        units[known] = at[known]
-    return units
+def unit_count(tokens: int) -> int:
+    """Units for a corpus of so many tokens."""
+    return int(np.clip(2 * round(tokens ** (1 / 3)), LEAST_UNITS, MOST_UNITS))
 
 
 def _with_ends(values: np.ndarray, words: Words, end: int) -> np.ndarray:
@@ -61,117 +95,166 @@ def _with_ends(values: np.ndarray, words: Words, end: int) -> np.ndarray:
     return np.insert(values, words.first_word[1:], end)
 
 
-def _signed(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64)
+def _contexts(units: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The second and the first unit before each one. Before a text's first word stand two ends."""
+    one = np.concatenate(([end], units[:-1]))
+    two = np.concatenate(([end, end], units[:-2]))[: len(units)]
+    return np.where(one == end, end, two), one
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in ``text``: its hash, its class and the count ``n``. The end of a text has hash 0."""
+    """How often each word occurs in ``text``: its hash, its ending and the count ``n``. The end of a text has hash 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column("text"), 16 << 20):
+            for part in text_slices(batch.column("text"), 4 * PART_BYTES):
                 words = find_words(part)
                 hashes = word_hashes(part, words)
-                units = _units(part, words, hashes, np.zeros(0, np.uint64))
                 found, first, n = np.unique(hashes, return_index=True, return_counts=True)
                 yield pa.record_batch({
-                    "word": np.append(_signed(found), END_HASH),
-                    "unit": np.append(units[first], END).astype(np.int32),
+                    "word": np.append(found.view(np.int64), END_HASH),
+                    "ending": np.append(word_endings(part, words)[first], -1).astype(np.int32),
                     "n": np.append(n, part.count).astype(np.int64),
                 })
 
-    return texts.select("text").mapInArrow(count, "word long, unit int, n long").groupBy("word").agg(F.min("unit").alias("unit"), F.sum("n").alias("n"))
-
-
-def count_triples(texts: DataFrame, own: np.ndarray) -> np.ndarray:
-    """Counts of three units in a row, over all texts; a table of 128 to the power of 3 entries."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column("text"), 16 << 20):
-                words = find_words(part)
-                units = _with_ends(_units(part, words, word_hashes(part, words), own), words, END)
-                codes, n = np.unique(_contexts(units) * UNITS + units, return_counts=True)
-                yield pa.record_batch({"code": codes, "n": n.astype(np.int64)})
-
-    found = texts.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(UNITS**3)
-    counts[found["code"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
-    return counts.reshape(UNITS * UNITS, UNITS)
-
-
-def _contexts(units: np.ndarray) -> np.ndarray:
-    """The two units before each one, as a number. Before a text's first word stand two ends."""
-    one = np.concatenate(([END], units[:-1]))
-    two = np.concatenate(([END, END], units[:-2]))[: len(units)]
-    two = np.where(one == END, END, two)
-    return two * UNITS + one
+    return texts.select("text").mapInArrow(count, "word long, ending int, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
+
+
+def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, endings and counts of the most frequent words, sorted by hash; ``most`` words at most."""
+    level = F.floor(F.log2("n") * 8)
+    words = counts.where(F.col("word") != END_HASH)
+    levels = sorted(((r["level"], r["count"]) for r in words.groupBy(level.alias("level")).count().collect()), reverse=True)
+    sizes = np.cumsum([n for _, n in levels])
+    taken = int(np.searchsorted(sizes, most, side="right"))
+    table = words.where(level >= levels[taken - 1][0] if taken else F.lit(False)).toArrow()
+    hashes = table.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], table.column("ending").to_numpy()[order].astype(np.int64), table.column("n").to_numpy()[order]
+
+
+class Model:
+    """Vectors of units as contexts and as predictions, a matrix for each of the two places, and a bias for each unit."""
+
+    def __init__(self, values: list[np.ndarray]):
+        self.values = values
+
+    @classmethod
+    def fresh(cls, noise: np.ndarray, seed: int = 7) -> Model:
+        """A model that predicts every unit by how frequent it is."""
+        rng = np.random.default_rng(seed)
+        vectors, outputs = (rng.normal(0, 0.1, (len(noise), DIMENSIONS)).astype(np.float32) for _ in range(2))
+        places = np.stack([np.eye(DIMENSIONS, dtype=np.float32)] * 2) * np.float32(0.5)
+        return cls([vectors, outputs, places, np.log(noise).astype(np.float32)])
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.values])
+
+    def with_flat(self, flat: np.ndarray) -> Model:
+        ends = np.cumsum([v.size for v in self.values])[:-1]
+        return Model([part.reshape(v.shape).astype(np.float32) for part, v in zip(np.split(flat, ends), self.values, strict=True)])
+
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Natural logarithms: the score that a unit gets from each unit two and one places before it, and each context's normaliser."""
+        vectors, outputs, places, bias = (v.astype(np.float64) for v in self.values)
+        two = vectors @ places[0] @ outputs.T
+        one = vectors @ places[1] @ outputs.T + bias
+        top_two, top_one = two.max(axis=1, keepdims=True), one.max(axis=1, keepdims=True)
+        total = np.log(np.exp(two - top_two) @ np.exp(one - top_one).T) + top_two + top_one.T
+        return two.astype(np.float32), one.astype(np.float32), total.astype(np.float32)
+
+
+def _rows_summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the values that belong to the same row, with the rows."""
+    order = np.argsort(rows, kind="stable")
+    sorted_rows = rows[order]
+    head = np.flatnonzero(np.append(True, sorted_rows[1:] != sorted_rows[:-1]))
+    return sorted_rows[head], np.add.reduceat(values[order], head)
+
+
+class Trainer:
+    """Noise-contrastive steps on a model of its own, which starts as a copy."""
+
+    def __init__(self, model: Model, noise: np.ndarray, batch: int, rate: float, seed: int):
+        self.values = [v.copy() for v in model.values]
+        self.squares = [np.full(v.shape, 1e-4, np.float32) for v in self.values]
+        self.noise_ends = np.cumsum(noise)
+        self.log_noise = np.log(noise * NOISE).astype(np.float32)
+        self.batch, self.rate = batch, rate
+        self.rng = np.random.default_rng(seed)
+
+    def learn(self, two: np.ndarray, one: np.ndarray, unit: np.ndarray) -> None:
+        """One pass over tokens and the two units before each, in random order."""
+        order = self.rng.permutation(len(unit))
+        for start in range(0, len(unit), self.batch):
+            some = order[start : start + self.batch]
+            self._step(two[some], one[some], unit[some])
+
+    def _step(self, two: np.ndarray, one: np.ndarray, real: np.ndarray) -> None:
+        vectors, outputs, places, bias = self.values
+        drawn = np.minimum(np.searchsorted(self.noise_ends, self.rng.random(NOISE) * self.noise_ends[-1]), len(bias) - 1)
+        from_two, from_one = vectors[two], vectors[one]
+        predicted = from_two @ places[0] + from_one @ places[1]
+        real_out, noise_out = outputs[real], outputs[drawn]
+        real_score = np.einsum("ij,ij->i", predicted, real_out) + bias[real] - self.log_noise[real]
+        noise_score = predicted @ noise_out.T + (bias[drawn] - self.log_noise[drawn])
+        real_error = -1 / (1 + np.exp(np.clip(real_score, -30, 30)))
+        noise_error = 1 / (1 + np.exp(-np.clip(noise_score, -30, 30)))
+        to_predicted = real_error[:, None] * real_out + noise_error @ noise_out
+        context_rows, context_grads = _rows_summed(np.concatenate((two, one)), np.concatenate((to_predicted @ places[0].T, to_predicted @ places[1].T)))
+        output_rows, output_grads = _rows_summed(
+            np.concatenate((real, drawn)),
+            np.column_stack((np.concatenate((real_error[:, None] * predicted, noise_error.T @ predicted)), np.concatenate((real_error, noise_error.sum(axis=0))))))
+        self._update(0, context_rows, context_grads)
+        self._update(1, output_rows, output_grads[:, :-1])
+        self._update(2, slice(None), np.stack((from_two.T @ to_predicted, from_one.T @ to_predicted)))
+        self._update(3, output_rows, output_grads[:, -1])
+
+    def _update(self, which: int, rows: np.ndarray | slice, grads: np.ndarray) -> None:
+        grads = grads / np.float32(self.batch)
+        self.squares[which][rows] += grads * grads
+        self.values[which][rows] -= self.rate * grads / np.sqrt(self.squares[which][rows])
+
+
+def train_model(texts: DataFrame, units: Units, unit_counts: np.ndarray) -> Model:
+    """A model trained on all texts, each part of them in its own task."""
+    total = int(unit_counts.sum())
+    noise = (unit_counts + 1) / (total + units.count)
+    model = Model.fresh(noise)
+    batch = int(np.clip(total // 4000, 128, 4096))
+    for turn in range(PASSES if total else 0):
+        shared = texts.sparkSession.sparkContext.broadcast((model.values, units.count, units.own, noise))
+
+        def train(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
+            values, count, own, noise = shared.value
+            units = Units(count, own)
+            trainer, tokens = Trainer(Model(values), noise, batch, 0.1 / (1 + turn), turn), 0
+            for rows in batches:
+                for part in text_slices(rows.column("text"), PART_BYTES):
+                    words = find_words(part)
+                    sequence = _with_ends(units.of_words(part, words, word_hashes(part, words)), words, units.end)
+                    trainer.learn(*_contexts(sequence, units.end), sequence)
+                    tokens += len(sequence)
+            if tokens:
+                flat = Model(trainer.values).flat()
+                yield pa.record_batch({
+                    "at": np.arange(len(flat), dtype=np.int32), "value": np.rint(flat.astype(np.float64) * _FIXED).astype(np.int64),
+                    "weight": np.full(len(flat), tokens, dtype=np.int64),
+                })
 
+        trained = texts.select("text").mapInArrow(train, "at int, value long, weight long")
+        mean = F.sum(F.col("value").cast("decimal(20,0)") * F.col("weight").cast("decimal(18,0)")).cast("double") / F.sum("weight") / _FIXED
+        found = trained.groupBy("at").agg(mean.alias("value")).toArrow()
+        flat = np.zeros(found.num_rows)
+        flat[found.column("at").to_numpy()] = found.column("value").to_numpy()
+        model = model.with_flat(flat)
+    return model
 
-def train_model(counts: np.ndarray, seed: int = 7) -> np.ndarray:
-    """Log10 probabilities of every unit after every context, from counts of triples.
 
-    Each step draws triples by their counts, and noise by how frequent units
-    are. The model learns to tell them apart, for which it needs no sum over
-    all units.
-    """
-    total = counts.sum()
-    if not total:
-        return np.full((UNITS * UNITS, UNITS), -np.log10(UNITS), dtype=np.float32)
-    rng = np.random.default_rng(seed)
-    noise = (counts.sum(axis=0) + 1) / (total + UNITS)
-    log_noise = np.log(noise * NOISE)
-    vectors = rng.normal(0, 0.1, (UNITS, DIMENSIONS))
-    outputs = rng.normal(0, 0.1, (UNITS, DIMENSIONS))
-    places = np.stack([np.eye(DIMENSIONS)] * 2) * 0.5
-    bias = np.log(noise)
-    values = [vectors, outputs, places, bias]
-    squares = [np.full_like(v, 1e-6) for v in values]
-    seen = np.flatnonzero(counts)
-    ends = np.cumsum(counts.ravel()[seen])
-    noise_ends = np.cumsum(noise)
-
-    def rows_of(context: np.ndarray) -> np.ndarray:
-        return (context == np.arange(UNITS)[:, None]).astype(np.float64)
-
-    for step in range(STEPS):
-        code = seen[np.minimum(np.searchsorted(ends, rng.random(BATCH) * total, side="right"), len(seen) - 1)]
-        two, one, real = code // UNITS**2, code // UNITS % UNITS, code % UNITS
-        drawn = np.minimum(np.searchsorted(noise_ends, rng.random((BATCH, NOISE)) * noise_ends[-1]), UNITS - 1)
-        units = np.column_stack((real, drawn))
-        predicted = vectors[two] @ places[0] + vectors[one] @ places[1]
-        score = np.take_along_axis(predicted @ outputs.T, units, axis=1) + bias[units] - log_noise[units]
-        error = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
-        error[:, 0] -= 1
-        cells = (np.arange(BATCH)[:, None] * UNITS + units).ravel()
-        spread = np.bincount(cells, weights=error.ravel() / BATCH, minlength=BATCH * UNITS).reshape(BATCH, UNITS)
-        to_predicted = spread @ outputs
-        to_vectors = sum(rows_of(context) @ (to_predicted @ place.T) for context, place in zip((two, one), places, strict=True))
-        to_places = np.stack([vectors[context].T @ to_predicted for context in (two, one)])
-        grads = (to_vectors, spread.T @ predicted, to_places, spread.sum(axis=0))
-        rate = 0.1 * (1 - step / STEPS) + 0.002
-        for value, square, grad in zip(values, squares, grads, strict=True):
-            square += grad * grad
-            value -= rate * grad / np.sqrt(square)
-    return normalised_table(vectors, outputs, places, bias)
-
-
-def normalised_table(vectors: np.ndarray, outputs: np.ndarray, places: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Log10 probabilities for all contexts, by matrix products over batches of contexts."""
-    first, second = vectors @ places[0], vectors @ places[1]
-    rows = []
-    for two in range(UNITS):
-        scores = (first[two] + second) @ outputs.T + bias
-        top = scores.max(axis=1, keepdims=True)
-        rows.append((scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))) / np.log(10))
-    return np.concatenate(rows).astype(np.float32)
-
-
-def _by_text(values: np.ndarray, words: Words) -> np.ndarray:
-    """Sums over each text's words."""
+def _by_text(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Sums over the values between each two edges."""
     sums = np.concatenate(([0.0], np.cumsum(values, dtype=np.float64)))
-    return sums[words.first_word[1:]] - sums[words.first_word[:-1]]
+    return sums[edges[1:]] - sums[edges[:-1]]
 
 
 def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7) -> DataFrame:
@@ -188,52 +271,49 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7) -> DataFrame
     counts_path = fresh_folder(spark, "word-counts")
     count_words(learned).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
-    by_unit = {r["unit"]: (r["n"], r["v"]) for r in counts.groupBy("unit").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
-    tokens, kinds = sum(n for n, _ in by_unit.values()), sum(v for _, v in by_unit.values())
-    ends = by_unit.get(END, (0, 0))[0]
-
-    frequent = counts.where(F.col("word") != END_HASH).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    own = np.sort(frequent["word"].to_numpy(np.int64)[:OWN_UNITS].view(np.uint64))
-    for word, unit, n in frequent[["word", "unit", "n"]].head(OWN_UNITS).itertuples(index=False):
-        have = by_unit[unit]
-        by_unit[unit] = (have[0] - n, have[1] - 1)
-    table = train_model(count_triples(learned, own))
+    totals = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END_HASH, F.col("n")))).first()
+    tokens, kinds, ends = (v or 0 for v in totals)
+
+    known, endings, known_n = frequent_words(counts, FREQUENT)
+    size = unit_count(tokens)
+    owners = np.sort(np.lexsort((known, -known_n))[: size - 1 - size // 4])
+    units = Units(size, known[owners])
+    class_n, class_kinds = np.zeros(units.classes), np.zeros(units.classes)
+    for r in counts.where(F.col("word") != END_HASH).groupBy(F.pmod("ending", F.lit(units.classes)).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        class_n[r["class"]], class_kinds[r["class"]] = r["n"], r["v"]
+    np.subtract.at(class_n, endings[owners] % units.classes, known_n[owners])
+    np.subtract.at(class_kinds, endings[owners] % units.classes, 1)
+    model = train_model(learned, units, np.concatenate((known_n[owners], class_n, [ends])))
     # A word of a class has the class's probability times (c + 1) / (class count + class words + 1).
-    share = np.zeros(UNITS)
-    for unit in range(OWN_UNITS, END):
-        n, v = by_unit.get(unit, (0, 0))
-        share[unit] = np.log10(n + v + 1)
-    order = np.argsort(frequent["word"].to_numpy(np.int64).view(np.uint64))
-    known = (frequent["word"].to_numpy(np.int64).view(np.uint64)[order], np.log10(frequent["n"].to_numpy(np.float64)[order] + 1))
-    shared = spark.sparkContext.broadcast((own, table, share, *known))
+    share = np.concatenate((np.zeros(len(owners)), np.log10(class_n + class_kinds + 1), [0.0]))
+    shared = spark.sparkContext.broadcast((units.count, units.own, model.tables(), share, known, np.log10(known_n + 1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, table, share, known, known_log = shared.value
+        count, own, (from_two, from_one, total), share, known, known_log = shared.value
+        units = Units(count, own)
         for batch in batches:
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), PART_BYTES):
                 words = find_words(part)
                 hashes = word_hashes(part, words)
-                units = _units(part, words, hashes, own)
-                found, back = np.unique(hashes, return_inverse=True)
-                at = np.minimum(np.searchsorted(known, found), max(0, len(known) - 1))
-                hit = known[at] == found if len(known) else np.zeros(len(found), bool)
-                logs = np.where(hit, known_log[at], 0.0)[back] if len(known) else np.zeros(len(hashes))
-                hit = hit[back]
-                with_ends = _with_ends(units, words, END)
-                chance = np.concatenate(([0.0], np.cumsum(table[_contexts(with_ends), with_ends], dtype=np.float64)))
-                edges = words.first_word + np.arange(part.count + 1)
-                in_class = units >= OWN_UNITS
+                unit = units.of_words(part, words, hashes)
+                hit, logs = np.zeros(len(hashes), bool), np.zeros(len(hashes))
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                    hit = known[at] == hashes
+                    logs = np.where(hit, known_log[at], 0.0)
+                sequence = _with_ends(unit, words, units.end)
+                two, one = _contexts(sequence, units.end)
+                chance = (from_two[two, sequence] + from_one[one, sequence] - total[two, one]) / np.log(10)
                 rare = np.flatnonzero(~hit)
-                rare_edges = np.searchsorted(rare, words.first_word)
                 rows = batch.slice(part.first, part.count)
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id"),
                     "held_out": rows.column("held_out"),
                     "n_words": words.per_text.astype(np.int64),
-                    "n_frequent": _by_text(hit, words).astype(np.int64),
-                    "frequent_log": _by_text(logs, words),
-                    "unit_score": chance[edges[1:]] - chance[edges[:-1]] + _by_text(np.where(in_class, logs - share[units], 0.0), words),
-                    "rare": pa.ListArray.from_arrays(pa.array(rare_edges.astype(np.int32)), pa.array(_signed(hashes[rare]))),
+                    "n_frequent": np.diff(np.searchsorted(np.flatnonzero(hit), words.first_word)).astype(np.int64),
+                    "frequent_log": _by_text(logs, words.first_word),
+                    "unit_score": _by_text(chance, words.first_word + np.arange(part.count + 1)) + _by_text(np.where(unit >= len(units.own), logs - share[unit], 0.0), words.first_word),
+                    "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, words.first_word).astype(np.int32)), pa.array(hashes[rare].view(np.int64))),
                 })
 
     scored_path = fresh_folder(spark, "text-scores")

@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from starmart.llm import language_model, mixing, url_filter
@@ -20,7 +21,6 @@ def held_out(doc_id):
 
 def test_text_scores(odd_docs, odd_texts, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 100)
-    monkeypatch.setattr(language_model, "STEPS", 50)
     seen = Counter(t for i, text in odd_texts if not held_out(i) for t in tokens(text))
     total, kinds = sum(seen.values()), len(seen)
     want = sorted(
@@ -29,6 +29,23 @@ def test_text_scores(odd_docs, odd_texts, monkeypatch):
     rows = language_model.score_texts(odd_docs).collect()
     assert sorted((str(r[0]), r[1], r[2], r[3], r[4], round(r[5], 4)) for r in rows) == want
     assert all(r["score"] < 0 for r in rows)
+    assert language_model.score_texts(odd_docs.limit(0)).count() == 0
+
+
+def test_probabilities_after_a_context_add_up_to_one():
+    noise = np.arange(1, 41) / np.arange(1, 41).sum()
+    model = language_model.Model.fresh(noise)
+    trainer = language_model.Trainer(model, noise, 128, 0.1, 1)
+    draw = np.random.default_rng(3)
+    trainer.learn(*draw.integers(0, 40, (3, 5000)))
+    two, one, total = language_model.Model(trainer.values).tables()
+    chances = np.exp(two[:, None, :] + one[None, :, :] - total[:, :, None])
+    assert np.allclose(chances.sum(axis=2), 1, atol=1e-3)
+
+
+def test_the_model_grows_with_the_corpus():
+    sizes = [language_model.unit_count(n) for n in (0, 10**6, 10**8, 10**9, 10**13)]
+    assert sizes == sorted(sizes) and sizes[0] == language_model.LEAST_UNITS and sizes[1] < sizes[2] < sizes[3] <= sizes[4] == language_model.MOST_UNITS
 
 
 def test_model_beats_word_counts_on_held_out_texts(spark):

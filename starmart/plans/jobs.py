@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.models import learning
+from starmart.models import forecasting, learning
 from starmart.operators import cleaning
 from starmart.operators.modelling import Star, build_star
-from starmart.plans import analytics, diagnostics, geography
+from starmart.plans import analytics, assortment, diagnostics, geography, places, review_text, service
 from starmart.schemas import ALL_RAW_TABLES, RAW_KEYS
 from starmart.sources.raw import check_required_columns, discover_raw_schemas, read_raw_tables
 from starmart.sources.star_io import write_partitioned, write_star
@@ -234,6 +234,40 @@ def approx_delivery_days_quantiles_job(spark: SparkSession, raw_dir: str) -> Dat
     return analytics.approx_delivery_days_quantiles(s.fact_orders, s.dim_customer)
 
 
+def fulfilment_stage_times_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = load_star(spark, raw_dir)
+    return service.fulfilment_stage_times(s.clean_orders, s.clean_order_items)
+
+
+def seller_review_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return service.seller_review_trend(load_star(spark, raw_dir).fact_orders)
+
+
+def categories_bought_together_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = load_star(spark, raw_dir)
+    return assortment.categories_bought_together(s.fact_orders, s.dim_customer, s.dim_product)
+
+
+def category_price_bands_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = load_star(spark, raw_dir)
+    return assortment.category_price_bands(s.fact_orders, s.dim_product)
+
+
+def review_word_scores_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return review_text.review_word_scores(load_star(spark, raw_dir).clean_reviews)
+
+
+def standard_city_names_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, raw_dir, ("raw_customers", "raw_sellers"))
+    return places.standard_city_names(raw["raw_customers"], raw["raw_sellers"])
+
+
+def dim_person_history_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The history, written as a table to a fresh folder under the shared work folder."""
+    s = load_star(spark, raw_dir)
+    return places.write_person_history(spark, places.dim_person_history(s.clean_orders, s.dim_customer), fresh_folder(spark, "person-history"))
+
+
 # ---- diagnostics -----------------------------------------------------------
 
 
@@ -397,6 +431,16 @@ def review_score_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return learning.review_score_model(s.fact_orders, s.dim_customer)
 
 
+def category_demand_forecast_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = load_star(spark, raw_dir)
+    return forecasting.category_demand_forecast(s.fact_orders, s.dim_product)
+
+
+def category_forecast_error_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = load_star(spark, raw_dir)
+    return forecasting.category_forecast_error(s.fact_orders, s.dim_product)
+
+
 # ---- geography ----------------------------------------------------------------
 
 

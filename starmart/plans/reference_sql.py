@@ -671,6 +671,108 @@ SELECT distance_band, item_rows, avg_freight, freight_per_kg, avg_delivery_days
 ORDER BY first_km
 """
 
+# Exact hours between two times, NULL where one is missing.
+def _hours(start: str, end: str) -> str:
+    return f"(epoch_us({end}) - epoch_us({start})) / 3600000000.0"
+
+
+FULFILMENT_STAGE_TIMES_SQL = STAR + f""",
+orders AS (
+  SELECT DISTINCT order_id, order_purchase_timestamp AS purchased, {_ts('order_approved_at')} AS approved,
+         {_ts('order_delivered_carrier_date')} AS handed_over, order_delivered_customer_date AS arrived,
+         order_estimated_delivery_date AS estimate
+  FROM clean_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+),
+judged AS (
+  SELECT o.*, coalesce(arrived > estimate, false) AS late,
+         EXISTS (SELECT 1 FROM clean_order_items i
+                 WHERE i.order_id = o.order_id AND o.handed_over > {_ts('i.shipping_limit_date')}) AS held_up
+  FROM orders o
+)
+SELECT year(purchased)::INTEGER AS year, month(purchased)::INTEGER AS month, count(*) AS orders,
+       avg({_hours('purchased', 'approved')}) AS avg_approval_hours,
+       avg({_hours('approved', 'handed_over')}) AS avg_handling_hours,
+       avg({_hours('handed_over', 'arrived')}) AS avg_transit_hours,
+       count(*) FILTER (late) AS late_orders, count(*) FILTER (late AND held_up) AS late_handover_orders
+FROM judged GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+SELLER_REVIEW_TREND_SQL = STAR + f""",
+entries AS (
+  SELECT DISTINCT seller_id, order_id, year, month, review_score, order_delivered_customer_date AS arrived,
+         order_estimated_delivery_date AS estimate
+  FROM delivered
+),
+months AS (
+  SELECT seller_id, year, month, count(*) AS orders, {_round2('avg(review_score)')} AS avg_review_score,
+         {_round2('count(*) FILTER (arrived > estimate) * 100.0::DOUBLE / nullif(count(arrived), 0)')} AS late_rate_pct
+  FROM entries GROUP BY seller_id, year, month
+)
+SELECT *, {_round2('avg_review_score - lag(avg_review_score) OVER w')} AS score_change,
+       {_round2('late_rate_pct - lag(late_rate_pct) OVER w')} AS late_rate_change
+FROM months WINDOW w AS (PARTITION BY seller_id ORDER BY year, month)
+ORDER BY seller_id, year, month
+"""
+
+CATEGORIES_BOUGHT_TOGETHER_SQL = STAR + """,
+bought AS (
+  SELECT DISTINCT c.customer_unique_id AS person, p.product_category_en AS category
+  FROM delivered f JOIN dim_customer c ON f.customer_id = c.customer_id JOIN dim_product p ON f.product_id = p.product_id
+  WHERE p.product_category_en IS NOT NULL
+),
+buyers AS (SELECT category, count(*) AS n FROM bought GROUP BY category),
+pairs AS (
+  SELECT a.category AS category_a, b.category AS category_b, count(*) AS persons_both
+  FROM bought a JOIN bought b ON a.person = b.person AND a.category < b.category GROUP BY 1, 2
+)
+SELECT category_a, category_b, persons_both, x.n AS persons_a, y.n AS persons_b,
+       persons_both::DOUBLE * (SELECT count(DISTINCT person) FROM bought) / (x.n * y.n) AS lift
+FROM pairs JOIN buyers x ON x.category = category_a JOIN buyers y ON y.category = category_b
+ORDER BY lift DESC, category_a, category_b
+"""
+
+CATEGORY_PRICE_BANDS_SQL = STAR + f""",
+edges AS (SELECT unnest([0, 25, 50, 100, 250, 500, 1000])::DOUBLE AS low, unnest([25, 50, 100, 250, 500, 1000, NULL])::DOUBLE AS high),
+bands AS (
+  SELECT p.product_category_en, e.low AS price_over, e.high AS price_up_to, count(*) AS item_rows, {_sum('f.total_value')} AS revenue
+  FROM delivered f JOIN dim_product p ON f.product_id = p.product_id
+  JOIN edges e ON f.price > e.low AND (e.high IS NULL OR f.price <= e.high)
+  GROUP BY 1, 2, 3
+)
+SELECT *, {_round2('item_rows * 100.0::DOUBLE / sum(item_rows) OVER (PARTITION BY product_category_en)')} AS item_share_pct
+FROM bands ORDER BY product_category_en NULLS LAST, price_over
+"""
+
+REVIEW_WORD_SCORES_SQL = STAR + r"""
+SELECT word, count(*) AS reviews, count(*) FILTER (review_score <= 2) AS low_reviews, avg(review_score) AS avg_review_score
+FROM (
+  SELECT DISTINCT review_id, review_score, lower(unnest(regexp_extract_all(
+           concat_ws(chr(10), review_comment_title, review_comment_message), '\p{L}[\p{L}\p{M}]*'))) AS word
+  FROM clean_reviews)
+GROUP BY word ORDER BY reviews DESC, word
+"""
+
+DIM_PERSON_HISTORY_SQL = STAR + """,
+placed AS (
+  SELECT DISTINCT o.order_id, o.order_purchase_timestamp AS bought_at, c.customer_unique_id, c.customer_zip_code_prefix,
+         c.customer_city, c.customer_state
+  FROM clean_orders o JOIN dim_customer c ON o.customer_id = c.customer_id
+),
+numbered AS (
+  SELECT *, row_number() OVER w AS n,
+         row_number() OVER w - row_number() OVER (PARTITION BY customer_unique_id, customer_zip_code_prefix ORDER BY bought_at, order_id) AS run
+  FROM placed WINDOW w AS (PARTITION BY customer_unique_id ORDER BY bought_at, order_id)
+),
+runs AS (
+  SELECT customer_unique_id, customer_zip_code_prefix, run, min(n) AS first_n, count(*) AS orders
+  FROM numbered GROUP BY 1, 2, 3
+)
+SELECT r.customer_unique_id, (row_number() OVER v)::INTEGER AS version, p.customer_zip_code_prefix, p.customer_city,
+       p.customer_state, p.bought_at AS valid_from, lead(p.bought_at) OVER v AS valid_to, lead(p.bought_at) OVER v IS NULL AS is_current, r.orders
+FROM runs r JOIN numbered p ON p.customer_unique_id = r.customer_unique_id AND p.n = r.first_n
+WINDOW v AS (PARTITION BY r.customer_unique_id ORDER BY r.first_n)
+"""
+
 # Name of each job's reference statement.
 REFERENCE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
@@ -727,4 +829,10 @@ REFERENCE_SQL = {
     "seller_cohort_activity": SELLER_COHORT_ACTIVITY_SQL,
     "state_delivery_sla": STATE_DELIVERY_SLA_SQL,
     "freight_by_distance": FREIGHT_BY_DISTANCE_SQL,
+    "fulfilment_stage_times": FULFILMENT_STAGE_TIMES_SQL,
+    "seller_review_trend": SELLER_REVIEW_TREND_SQL,
+    "categories_bought_together": CATEGORIES_BOUGHT_TOGETHER_SQL,
+    "category_price_bands": CATEGORY_PRICE_BANDS_SQL,
+    "review_word_scores": REVIEW_WORD_SCORES_SQL,
+    "dim_person_history": DIM_PERSON_HISTORY_SQL,
 }

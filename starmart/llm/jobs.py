@@ -8,7 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import contamination, jaccard_join, language_model, mixing, personal_data, quality_rules, repeats, secret_scan, slots, url_filter
+from starmart.llm import (
+    contamination,
+    html_text,
+    jaccard_join,
+    language_model,
+    mixing,
+    personal_data,
+    quality_rules,
+    ranked_search,
+    repeats,
+    secret_scan,
+    slots,
+    url_filter,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +76,13 @@ def mix_job(spark: SparkSession, folder: str) -> DataFrame:
 def urls_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages' URLs to allow, by site rules and character models."""
     return url_filter.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def ranked_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def page_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return html_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))

@@ -4,6 +4,8 @@ An item has two bags of numbered features. Each number has a vector. The first
 bag, of few numbers, adds its vectors up, scaled by the root of their number; the
 second, which may be long and repetitive, averages them. One network reads the
 items forwards and another backwards, so a label depends on the whole sequence.
+The first bag also speaks for itself, so that long uniform stretches do not
+drift away from it.
 """
 
 from __future__ import annotations
@@ -58,7 +60,7 @@ def fresh_weights(seed: int = 7) -> dict[str, np.ndarray]:
     def draw(*shape: int) -> np.ndarray:
         return rng.normal(0, 0.15, shape).astype(np.float32)
 
-    weights = {"bag0": draw(BUCKETS, WIDTH), "bag1": draw(BUCKETS, WIDTH), "out": draw(2 * HIDDEN), "out_bias": np.zeros(1, np.float32)}
+    weights = {"bag0": draw(BUCKETS, WIDTH), "bag1": draw(BUCKETS, WIDTH), "out": draw(2 * HIDDEN), "own": draw(WIDTH), "out_bias": np.zeros(1, np.float32)}
     for way in ("ahead", "back"):
         weights |= {f"{way}_in": draw(2 * WIDTH, 4 * HIDDEN), f"{way}_state": draw(HIDDEN, 4 * HIDDEN), f"{way}_bias": np.repeat(np.array([0, 1, 0, 0], np.float32), HIDDEN)}
     return weights
@@ -115,6 +117,7 @@ class Batch:
             if len(filled):
                 sums = np.add.reduceat(weights[f"bag{k}"][sequences.bags[k]], (np.cumsum(size) - size)[filled])
                 items[filled, k * WIDTH : (k + 1) * WIDTH] = sums / _scale(size[filled], k)
+        self.items = items
         shape = (int(lengths.max()), len(lengths), 2 * WIDTH)
         self.ahead, self.back = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
         self.ahead[self.row, self.column] = items
@@ -125,17 +128,19 @@ class Batch:
 
     def chances(self) -> np.ndarray:
         """For each item, how likely it is wanted."""
-        return _sigmoid(self.states @ self.weights["out"] + self.weights["out_bias"])
+        return _sigmoid(self.states @ self.weights["out"] + self.items[:, :WIDTH] @ self.weights["own"] + self.weights["out_bias"])
 
     def gradients(self, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross-entropy."""
         error = ((self.chances() - labels) / len(labels)).astype(np.float32)
-        to_items, grads = 0, {"out": error @ self.states, "out_bias": error.sum(keepdims=True)}
+        grads = {"out": error @ self.states, "own": error @ self.items[:, :WIDTH], "out_bias": error.sum(keepdims=True)}
+        to_items = np.zeros_like(self.items)
+        to_items[:, :WIDTH] = error[:, None] * self.weights["own"]
         for k, (way, inputs, steps, row) in enumerate((("ahead", self.ahead, self.ahead_steps, self.row), ("back", self.back, self.back_steps, self.back_row))):
             to_states = np.zeros((*inputs.shape[:2], HIDDEN), np.float32)
             to_states[row, self.column] = error[:, None] * self.weights["out"][k * HIDDEN : (k + 1) * HIDDEN]
             to_inputs, more = _learn(inputs, steps, to_states, self.weights, way)
-            to_items = to_items + to_inputs[row, self.column]
+            to_items += to_inputs[row, self.column]
             grads |= more
         for k in range(2):
             size = self.sequences.sizes[k]
@@ -164,7 +169,9 @@ def train(sequences: Sequences, labels: np.ndarray, passes: int = 8, batch: int
                 means[k] = 0.9 * means[k] + 0.1 * grad
                 squares[k] = 0.99 * squares[k] + 0.01 * grad * grad
                 change = means[k] / (1 - 0.9**step) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-7)
-                weights[k] = (weights[k] - rate * (1 - turn / passes) * change).astype(np.float32)
+                # The second bag learns slowly, so that it only explains what the first one cannot.
+                slower = 0.2 if k == "bag1" else 1.0
+                weights[k] = (weights[k] - slower * rate * (1 - turn / passes) * change).astype(np.float32)
     return weights
 
 

@@ -202,9 +202,10 @@ class Layouts:
     def _pick(self, values):
         return values[self.rng.integers(len(values))]
 
-    def any_text(self) -> str:
-        """A text of an article or of another part."""
-        return self._pick(self._pick([self.articles, self.others, OTHER_TEXTS]))
+    def any_texts(self, n: int) -> list[str]:
+        """Texts of articles and other parts, or the same one all over."""
+        different = n if self.rng.random() < 0.6 else 1
+        return [self._pick(self._pick([self.articles, self.others, OTHER_TEXTS])) for _ in range(different)] * (n // different)
 
     def _element(self, tag: str, names: list[str], named: bool) -> tuple[int, ...]:
         plain = tag if self.rng.random() < 0.6 else self._pick(["div", "div", "section"])
@@ -261,8 +262,8 @@ def train_on_pages(pages: list[str]) -> dict[str, np.ndarray]:
         layouts.add_page()
     for page in read:
         if any(page.articles):
-            # Once as it is, and once with texts from anywhere: where elements tell the article, words must not overrule them.
-            for texts in (page.texts, [layouts.any_text() for _ in page.texts]):
+            # Once as it is, and twice with texts from anywhere: where elements tell the article, words must not overrule them.
+            for texts in (page.texts, layouts.any_texts(len(page.texts)), layouts.any_texts(len(page.texts))):
                 layouts.texts += texts
                 layouts.features += page.features
                 layouts.labels += page.articles

@@ -25,6 +25,10 @@ TIMESTAMP_PATTERN = (
     rf"([ T][0-9]{{1,2}}:[0-9]{{1,2}}(:[0-9]{{1,2}}([.][0-9]+)?)?)?{_WS}$"
 )
 
+# A year, or a year and a month, directly followed by a time of day.
+_YEAR_AND_TIME = rf"^({_WS}[0-9]{{4}})[ T]([0-9]{{1,2}}:)"
+_MONTH_AND_TIME = rf"^({_WS}[0-9]{{4}}-[0-9]{{1,2}})[ T]([0-9]{{1,2}}:)"
+
 # A decimal or exponent number, NaN or Infinity, with an optional sign.
 NUMBER_PATTERN = rf"^{_WS}[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity){_WS}$"
 

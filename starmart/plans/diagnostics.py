@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import cleaning
-
+from starmart.operators.modelling import build_star
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -136,6 +136,23 @@ def sample_rows(
     return rows.select(F.lit(label).alias("info"), *fact.columns)
 
 
+def fact_of_few_orders(raw: Mapping[str, DataFrame], rows: int) -> DataFrame:
+    """Fact rows of a few orders, at least ``rows`` of them if the whole fact has as many.
+
+    Some item rows are taken as they come, and the fact is built for their
+    orders alone: the ids filter each source where it is read. Only if too few
+    of those items have an order does it take more, and at last all.
+    """
+    items = build_star(raw).clean_order_items.select("order_id")
+    for tried in (10 * rows, 1000 * rows):
+        ids = [r["order_id"] for r in items.limit(tried).collect()]
+        chosen = F.col("order_id").isin(sorted({i for i in ids if i is not None}))
+        fact = build_star({name: raw[name].where(chosen) for name in ("raw_orders", "raw_order_items", "raw_payments", "raw_reviews")}).fact_orders
+        if len(ids) < tried or fact.limit(rows).count() == rows:
+            return fact
+    return build_star(raw).fact_orders
+
+
 def raw_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table and column: rows, NULLs, blank text and distinct non-NULL values.
 
@@ -151,33 +168,27 @@ def raw_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.explode(
                 F.array(
                     *[
-                        F.struct(F.lit(i + 1).alias("pos"), F.lit(c).alias("column_name"),
-                                 F.col(c).cast("string").alias("value"))
-                        for i, c in enumerate(cols)
+                        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                        for c in cols
                     ]
                 )
             ).alias("p")
         ).select("p.*")
-        per_value = pairs.groupBy("pos", "column_name", "value").agg(F.count("*").alias("n"))
-        # One entry of no rows for each column, so that an empty table is reported too.
-        none = [(i + 1, c, None, 0) for i, c in enumerate(cols)]
-        per_value = per_value.unionByName(df.sparkSession.createDataFrame(none, "pos int, column_name string, value string, n bigint"))
+        per_value = pairs.groupBy("column_name", "value").agg(F.count("*").alias("n"))
         blank = F.col("value").isNotNull() & F.col("value").rlike(r"^\s*\z")
-        per_col = per_value.groupBy("pos", "column_name").agg(
+        per_col = per_value.groupBy("column_name").agg(
             F.sum("n").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-            F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).alias("blank_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+            F.sum(F.when(blank, F.col("n"))).alias("blank_count"),
             F.count(F.col("value")).alias("distinct_count"),
         )
         parts.append(per_col.withColumn("table_name", F.lit(name)))
-    out = union_all(parts)
-    return out.select(
-        "table_name",
-        "column_name",
-        F.col("row_count").cast("bigint").alias("row_count"),
-        F.col("null_count").cast("bigint").alias("null_count"),
-        F.col("blank_count").cast("bigint").alias("blank_count"),
-        F.col("distinct_count").cast("bigint").alias("distinct_count"),
+    # Every column is listed, so that an empty table is reported too.
+    spark = next(iter(tables.values())).sparkSession
+    listed = spark.createDataFrame([(name, c) for name, df in tables.items() for c in df.columns], "table_name string, column_name string")
+    counts = ("row_count", "null_count", "blank_count", "distinct_count")
+    return F.broadcast(listed).join(union_all(parts), ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", *[F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(c) for c in counts]
     ).orderBy("table_name", "column_name")
 
 

@@ -8,16 +8,19 @@ reflects the current extracts; nothing is cached between jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.models import forecasting, learning
 from starmart.operators import cleaning
 from starmart.operators.modelling import Star, build_star
 from starmart.plans import analytics, assortment, diagnostics, geography, places, review_text, service
-from starmart.schemas import ALL_RAW_TABLES, RAW_KEYS
-from starmart.sources.raw import check_required_columns, discover_raw_schemas, read_raw_tables
-from starmart.sources.star_io import write_partitioned, write_star
+from starmart.schemas import ALL_RAW_TABLES, RAW_KEYS, STAR_TABLES
+from starmart.sources.raw import check_required_columns, discover_raw_schemas, join_path, read_raw_tables
+from starmart.sources.star_io import read_table, write_partitioned, write_star
 from starmart.sources.storage import fresh_folder
 
 
@@ -300,7 +303,7 @@ def customer_key_cardinality_job(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def sample_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return diagnostics.sample_rows(load_star(spark, raw_dir).fact_orders)
+    return diagnostics.sample_rows(diagnostics.fact_of_few_orders(read_raw_tables(spark, raw_dir), rows=3))
 
 
 def fact_key_completeness_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -373,43 +376,46 @@ def discover_raw_schemas_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return discover_raw_schemas(read_raw_tables(spark, raw_dir, ALL_RAW_TABLES))
 
 
-def diagnose_empty_results(star: Star) -> DataFrame:
+def diagnose_empty_results(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Triage suite for an empty smoke query, as ``(check, item, value)`` rows.
 
-    Row counts per table, fact rows per status text, distinct customer ids
-    on both sides of the join, NULL join keys, join size, and the state
-    revenue report without the status filter. Values are text so that all
+    Row counts per table, fact rows per status text, distinct customer ids on
+    both sides of the join, NULL join keys of the fact and of the customer
+    dimension, join size, the state revenue report without the status filter,
+    and three sample rows of both tables as JSON. Values are text so that all
     checks share one result.
     """
-    fact, customers = star.fact_orders, star.dim_customer
+    fact, customers = tables["fact_orders"], tables["dim_customer"]
+
+    def rows(df: DataFrame, check: str, item: Column, value: Column) -> DataFrame:
+        return df.select(F.lit(check).alias("check"), item.cast("string").alias("item"), value.cast("string").alias("value"))
+
+    def each_column(df: DataFrame, check: str) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in df.columns])).alias("p")
+        return rows(df.select(pairs), check, F.col("p.item"), F.col("p.value"))
 
-    def rows(df: DataFrame, check: str, item, value) -> DataFrame:
-        return df.select(F.lit(check).alias("check"), item.cast("string").alias("item"),
-                         value.cast("string").alias("value"))
+    def samples(df: DataFrame, name: str) -> DataFrame:
+        return rows(df.limit(3), "sample", F.lit(name), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
 
     parts = [
-        rows(diagnostics.table_row_counts(star.tables()), "row_count", F.col("table_name"), F.col("row_count")),
+        rows(diagnostics.table_row_counts(tables), "row_count", F.col("table_name"), F.col("row_count")),
         rows(diagnostics.order_status_distribution(fact), "status_rows", F.col("order_status"), F.col("count")),
-        rows(diagnostics.customer_key_cardinality(fact, customers), "distinct_customers", F.col("source"),
-             F.col("distinct_customers")),
-        rows(diagnostics.fact_key_completeness(fact).select(F.explode(F.map_from_arrays(
-            F.array(*[F.lit(c) for c in ("total_orders", "orders_with_customer_id", "orders_with_product_id",
-                                         "orders_with_seller_id", "orders_with_date_id")]),
-            F.array("total_orders", "orders_with_customer_id", "orders_with_product_id", "orders_with_seller_id",
-                    "orders_with_date_id")))), "fact_keys", F.col("key"), F.col("value")),
-        rows(diagnostics.customer_join_coverage(fact, customers), "joined_records", F.lit("fact_orders"),
-             F.col("joined_records")),
-        rows(analytics.revenue_by_state_all_statuses(fact, customers), "revenue_all_statuses",
-             F.col("customer_state"), F.col("total_revenue")),
+        rows(diagnostics.customer_key_cardinality(fact, customers), "distinct_customers", F.col("source"), F.col("distinct_customers")),
+        each_column(diagnostics.fact_key_completeness(fact), "fact_keys"),
+        each_column(diagnostics.customer_key_completeness(customers), "customer_keys"),
+        rows(diagnostics.customer_join_coverage(fact, customers), "joined_records", F.lit("fact_orders"), F.col("joined_records")),
+        rows(analytics.revenue_by_state_all_statuses(fact, customers), "revenue_all_statuses", F.col("customer_state"), F.col("total_revenue")),
+        samples(fact, "fact_orders"),
+        samples(customers, "dim_customer"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def diagnose_empty_results_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return diagnose_empty_results(load_star(spark, raw_dir))
+    """The suite over a warehouse built once, so that its checks read files and not the raw tables."""
+    out_dir = fresh_folder(spark, "star")
+    build_star_warehouse(spark, raw_dir, out_dir)
+    return diagnose_empty_results({name: read_table(spark, join_path(out_dir, name), name) for name in STAR_TABLES})
 
 
 # ---- models -------------------------------------------------------------------

@@ -7,7 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from starmart.plans import jobs
+from starmart.operators.modelling import build_star
+from starmart.plans import diagnostics, jobs
 from starmart.schemas import STAR_SCHEMAS
 from starmart.sources import raw as raw_io
 from starmart.sources import star_io, warehouse
@@ -136,7 +137,6 @@ def test_load_csv_abort_mode(spark):
 
 
 def test_sample_rows_are_real_rows(spark, small_dir):
-    from starmart.plans import diagnostics
 
     fact = jobs.fact_orders_job(spark, small_dir)
     sample = diagnostics.sample_rows(fact, n=3, order_by=list(fact.columns))
@@ -166,3 +166,15 @@ def test_clustered_fact_needs_no_shuffle_by_customer(spark, small_dir):
     per_customer = table.groupBy("customer_id").agg(F.sum("total_value"))
     plan = per_customer._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_sample_of_few_orders_has_whole_fact_rows(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        raw = raw_io.read_raw_tables(spark, folder)
+        rows = diagnostics.fact_of_few_orders(raw, rows=3).limit(3)
+        assert rows.count() == 3 and rows.exceptAll(build_star(raw).fact_orders).count() == 0
+    # Items without an order first: the sample goes on until it finds some.
+    items = raw["raw_order_items"]
+    orphans = items.limit(40).withColumn("order_id", F.lit("none"))
+    mixed = {**{n: raw[n] for n in ("raw_orders", "raw_payments", "raw_reviews")}, "raw_order_items": orphans.unionByName(items).coalesce(1)}
+    assert diagnostics.fact_of_few_orders(mixed, rows=3).limit(3).count() == 3

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from starmart.operators import cleaning
 from starmart.operators.modelling import build_star, payments_per_order
 from starmart.plans import analytics, jobs
+from starmart.schemas import STAR_SCHEMAS
 from starmart.sources.raw import read_raw_tables
 
 
@@ -136,7 +138,10 @@ def test_triage_suite_reports_each_check(spark, mid_dir):
     rows = jobs.diagnose_empty_results_job(spark, mid_dir).collect()
     checks = {r.check for r in rows}
     assert {"row_count", "status_rows", "distinct_customers", "fact_keys", "joined_records",
-            "revenue_all_statuses"} <= checks
+            "revenue_all_statuses", "customer_keys", "sample"} <= checks
+    samples = [r for r in rows if r.check == "sample"]
+    assert sorted(r.item for r in samples) == ["dim_customer"] * 3 + ["fact_orders"] * 3
+    assert all(set(json.loads(r.value)) == set(STAR_SCHEMAS[r.item].names) for r in samples)
     counts = {r.table_name: str(r.row_count) for r in jobs.table_row_counts_job(spark, mid_dir).collect()}
     assert {r.item: r.value for r in rows if r.check == "row_count"} == counts
 

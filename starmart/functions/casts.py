@@ -73,10 +73,20 @@ def lenient_timestamp(c: Column | str) -> Column:
     """Read text as a time without zone; anything unreadable is NULL.
 
     Accepted: ``yyyy[-m[m][-d[d]]]`` optionally followed by a space or ``T``
-    and ``h[h]:m[m][:s[s][.fraction]]``. Impossible dates (February 30th,
-    month 13, year 0000) are NULL. Fractions keep microseconds.
+    and ``h[h]:m[m][:s[s][.fraction]]``. A missing month or day is the first
+    one. Impossible dates (February 30th, month 13, year 0000) are NULL.
+    Fractions keep microseconds.
     """
-    return _checked_cast(c, TIMESTAMP_PATTERN, "timestamp_ntz")
+    # The cast wants a whole date before a time; only text that it rejects is completed.
+    if not isinstance(c, str):
+        completed = F.regexp_replace(F.regexp_replace(c, _YEAR_AND_TIME, "$1-1-1 $2"), _MONTH_AND_TIME, "$1-1 $2")
+        return F.when(c.rlike(TIMESTAMP_PATTERN), F.coalesce(c.try_cast("timestamp_ntz"), completed.try_cast("timestamp_ntz")))
+    text = f"`{c}`"
+    completed = f"regexp_replace(regexp_replace({text}, {_raw_literal(_YEAR_AND_TIME)}, '$1-1-1 $2'), {_raw_literal(_MONTH_AND_TIME)}, '$1-1 $2')"
+    return F.expr(
+        f"CASE WHEN {text} RLIKE {_raw_literal(TIMESTAMP_PATTERN)} "
+        f"THEN coalesce(try_cast({text} AS timestamp_ntz), try_cast({completed} AS timestamp_ntz)) END"
+    )
 
 
 def number_text(c: Column | str) -> Column:

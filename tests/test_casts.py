@@ -92,4 +92,4 @@ def test_a_year_or_month_may_have_a_time(spark):
     values = ["2023 10:00", " 2023-02T1:05:07.5 ", "2023-13 10:00", "0000 10:00", "2023-02-30 10:00"]
     want = [dt.datetime(2023, 1, 1, 10), dt.datetime(2023, 2, 1, 1, 5, 7, 500000), None, None, None]
     assert _one_col(spark, values, lenient_timestamp) == want
-    assert _one_col(spark, values, lambda c: lenient_timestamp(F.col(c) if isinstance(c, str) else c)) == want
+    assert _one_col(spark, values, lambda _: lenient_timestamp("s")) == want

@@ -1,15 +1,19 @@
 """Finding test items of a benchmark in training texts.
 
-Words are compared in lower case and without punctuation. Every word n-gram of
-an item is a seed, so an edited copy is met wherever it kept a few words in a
-row. Where a text holds seeds, the passage around them is aligned with the item
-by Smith-Waterman, word by word, which forgives changed, added and missing
-words. The score is the alignment's share of a perfect copy's.
+Words are compared in lower case and without punctuation. Rare word n-grams of
+the items are seeds: the n-grams are counted in all training texts, and each
+short stretch of an item keeps those of its n-grams that occur but bring the
+fewest meetings of texts and items. So common phrases are no seeds, and an edited
+copy is met wherever it kept a few words in a row. Where a text holds seeds, the
+passage around them is aligned with the item by Smith-Waterman, word by word,
+which forgives changed, added and missing words. The score is the alignment's
+share of a perfect copy's.
 
 The benchmark travels to the tasks in blocks of bounded size, and every block
 meets all texts. NULL texts and items count as empty and match nothing. An item
-shorter than a seed matches only texts that consist of it. Repeated rows are
-reported alike.
+shorter than a seed matches only texts that consist of it, as one or two words
+in a row are no sign of a copy. Repeated rows are reported alike. Empty tables
+give no rows.
 """
 
 from __future__ import annotations
@@ -24,6 +28,9 @@ from pyspark.sql import functions as F
 from starmart.llm.text_arrays import find_words, shingle_hashes, text_slices, without_marks, word_hashes
 
 SEED_WORDS = 3
+STRETCH = 6
+"""Beginnings of n-grams in a row of which ``STRETCH_SEEDS`` become seeds."""
+STRETCH_SEEDS = 3
 LEAST_SCORE = 0.5
 BLOCK_BYTES = 32 << 20
 """Text of benchmark items that tasks hold at once."""
@@ -71,8 +78,41 @@ def _rows(values: np.ndarray, low: np.ndarray, high: np.ndarray, filler: int) ->
     return np.where(at < high[:, None], values[np.minimum(at, len(values) - 1)], np.uint64(filler))
 
 
+def count_grams(texts: DataFrame, grams: np.ndarray) -> np.ndarray:
+    """How often each n-gram of a sorted list occurs in all texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(grams)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = shared.value
+        found = np.zeros(len(grams), np.int64)
+        for batch in batches:
+            for *_, hashes, _ in _hashed(batch.column("text")):
+                found += np.bincount(_found_in(hashes, grams)[1], minlength=len(grams))
+        seen = np.flatnonzero(found)
+        yield pa.record_batch({"gram": seen, "n": found[seen]})
+
+    sums = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(grams), np.int64)
+    counts[sums.column("gram").to_numpy()] = sums.column("n").to_numpy()
+    return counts
+
+
+def rare_seeds(first_word: np.ndarray, grams: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Which n-grams of the items become seeds, given how often each occurs in the texts."""
+    _, kind, items = np.unique(grams, return_inverse=True, return_counts=True)
+    meetings = count * items[kind]
+    item = np.searchsorted(first_word, start, side="right") - 1
+    place = start - first_word[item]
+    occurring = np.flatnonzero(count)
+    order = occurring[np.lexsort((place[occurring], meetings[occurring], place[occurring] // STRETCH, item[occurring]))]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (item[order][1:] != item[order][:-1]) | (place[order][1:] // STRETCH != place[order][:-1] // STRETCH)
+    rank = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    return np.sort(order[rank < STRETCH_SEEDS])
+
+
 def _seeds(first_word: np.ndarray, grams: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every n-gram of every item, sorted: hash, item, and its first and last place in the item."""
+    """The seeds of all items, sorted: hash, item, and its first and last place in the item."""
     item = np.searchsorted(first_word, start, side="right") - 1
     order = np.lexsort((start, item, grams))
     grams, item, place = grams[order], item[order], (start - first_word[item])[order]
@@ -93,6 +133,9 @@ def _block_matches(texts: DataFrame, items: pa.Table, least_score: float) -> Dat
         starts.append(start + base)
         first.append(first_word[1:] + base)
     words, grams, starts, first_word = (np.concatenate(x) for x in (words, grams, starts, first))
+    kinds, kind = np.unique(grams, return_inverse=True)
+    chosen = rare_seeds(first_word, grams, starts, count_grams(texts, kinds)[kind])
+    grams, starts = grams[chosen], starts[chosen]
     shared = texts.sparkSession.sparkContext.broadcast((*_seeds(first_word, grams, starts), words, first_word, items.column("item_id").to_numpy()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

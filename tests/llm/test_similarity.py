@@ -1,5 +1,6 @@
 """Near copies against all pairs, and benchmark items in edited copies."""
 
+import random
 import re
 from collections import Counter
 
@@ -112,7 +113,47 @@ def test_a_stray_hit_before_a_copy_does_not_cut_it(spark):
     text = [*words(71, 80).split(), *item.split()[:3], *words(72, 36).split(), *copy, *words(73, 80).split()]
     docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
     found = contamination.find_benchmark_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
-    assert [(r["item_id"], round(r["score"], 2)) for r in found] == [(7, 0.7)]
+    # 32 words are kept and 7 changed ones lie between them; the last changed word ends the alignment.
+    assert [(r["item_id"], r["score"]) for r in found] == [(7, (2 * 32 - 7) / 80)]
+
+
+def best_alignment(passage, item):
+    """The same score by the plain table of all cells."""
+    above, best = [0] * (len(item) + 1), 0
+    for word in passage:
+        row = [0]
+        for k, other in enumerate(item):
+            row.append(max(0, above[k] + (2 if word == other else -1), above[k + 1] - 1, row[k] - 1))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_found_items_match_an_alignment_of_all_pairs(spark):
+    # Made up for the test: 60 items share a phrase, some texts hold edited copies, all hold the phrase.
+    draw = random.Random(9)
+    phrase = "it is one of those things that".split()
+    items = {i: [*words(500 + i, 12).split(), *phrase, *words(700 + i, 12).split()] for i in range(60)}
+    texts = {}
+    for i in range(80):
+        copy = [w for w in items[i % 60] if draw.random() > 0.12] if i % 2 else []
+        texts[i] = [*words(900 + i, 30).split(), *copy, *phrase, *words(1100 + i, 30).split()]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in contamination.find_benchmark_items(docs, bench).collect()}
+    scores = {(d, i): best_alignment(t, item) / (2 * len(item)) for d, t in texts.items() for i, item in items.items()}
+    assert found == {pair: score for pair, score in scores.items() if score >= 0.5} and len(found) == 40
+
+
+def test_common_phrases_are_no_seeds():
+    first_word = np.arange(0, 2020, 20)
+    start = np.concatenate([first_word[:-1] + k for k in range(18)])
+    # The first three n-grams of each stretch of six are the same in all items and texts.
+    place = start % 20
+    grams = np.where(place % 6 < 3, place, 100 + start).astype(np.uint64)
+    count = np.where(place % 6 < 3, 10_000, np.where(place % 6 == 5, 0, 2))
+    seeds = contamination.rare_seeds(first_word, grams, start, count)
+    chosen = place[seeds]
+    assert (np.isin([3, 4, 9, 10, 15, 16], chosen)).all() and not (chosen % 6 == 5).any() and (chosen % 6 < 3).sum() * 2 == (chosen % 6 >= 3).sum()
 
 
 def test_alignment_allows_for_gaps():

@@ -13,7 +13,8 @@ The driver handles one number per source, block and shard. The number of blocks
 is fixed by a parameter, not by the data. Texts stay where they are.
 
 A NULL text has size 0, and a NULL source is a source of its own, last in
-order. Reruns draw the same mix. Repeated rows are drawn alike.
+order. Reruns draw the same mix. Repeated rows count and are taken one by one. An
+empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.text_columns import word_count
@@ -98,14 +99,14 @@ def _fill(wanted: dict[int, float]):
     """Picks documents of a block, from the largest to the smallest, while they fit into what is wanted."""
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "draw", "doc_id"], ascending=[False, True, True], kind="stable")
+        rows = rows.sort_values(["size", "draw", "doc_id", "copy"], ascending=[False, True, True, True], kind="stable")
         left, extra = wanted[int(rows["source_no"].iloc[0])], []
         for size in rows["size"]:
             fits = size <= left
             extra.append(int(fits))
             left -= size * fits
         rows["extra"] = extra
-        return rows[["doc_id", "draw", "extra"]].drop_duplicates(["doc_id", "draw"])
+        return rows[["source_no", "doc_id", "draw", "copy", "extra"]]
 
     return fill
 
@@ -117,7 +118,7 @@ def plan_mix(docs: DataFrame, share: float = 1.5, shards: int = 16, seed: int =
     """
     spark = docs.sparkSession
     rng = np.random.default_rng(seed)
-    # Two different texts under one id draw by themselves; rows equal in both are drawn alike.
+    # Two different texts under one id draw by themselves; rows equal in both share a block.
     draw = F.xxhash64("doc_id", "text", F.lit(seed))
     sized = docs.select(F.struct("*").alias("row"), F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size"), draw.alias("draw"))
     totals = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
@@ -154,11 +155,12 @@ def plan_mix(docs: DataFrame, share: float = 1.5, shards: int = 16, seed: int =
     whole = dealt.where("not in_part").select(*columns, F.col("shards").alias("taken_by"))
     if not cuts:
         return whole
-    part = dealt.where("in_part")
-    picked = part.select("source_no", "doc_id", "size", "draw").groupBy("source_no").applyInPandas(
-        _fill({i: w for i, (_, w) in cuts.items()}), "doc_id long, draw long, extra int")
-    picked = picked.select(F.col("doc_id").alias("picked_id"), F.col("draw").alias("picked_draw"), "extra")
-    joined = part.join(picked, F.col("doc_id").eqNullSafe(F.col("picked_id")) & (F.col("draw") == F.col("picked_draw")))
+    # Repeated rows are numbered, so that some of them can be taken; it does not matter which.
+    copies = F.row_number().over(Window.partitionBy("doc_id", "draw", "source_no").orderBy("size"))
+    part = dealt.where("in_part").withColumn("copy", copies)
+    picked = part.select("source_no", "doc_id", "size", "draw", "copy").groupBy("source_no").applyInPandas(
+        _fill({i: w for i, (_, w) in cuts.items()}), "source_no int, doc_id long, draw long, copy int, extra int")
+    joined = part.join(picked.withColumnRenamed("doc_id", "picked_id"), ["source_no", "draw", "copy"]).where(F.col("doc_id").eqNullSafe(F.col("picked_id")))
     return whole.unionByName(joined.select(*columns, F.expr("slice(shards, 1, size(shards) - 1 + extra)").alias("taken_by")))
 
 

@@ -72,6 +72,12 @@ def test_mix_meets_its_targets(odd_docs):
     assert mixing.mix_report(odd_docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_do_not_overshoot(spark):
+    docs = spark.createDataFrame([(1, "w " * 10, "a")] * 1000, "doc_id long, text string, source string")
+    rows = mixing.mix_report(docs).collect()
+    assert len(rows) == 1000 and sum(r["taken"] for r in rows) == rows[0]["target"] == 15_000
+
+
 def test_urls(spark):
     urls = [None, "", "no scheme", "http://X.example.ORG/es/1?a#b", "https://org", "ftp://a.com/de/#x", "http://notorg/x", "http://com/fr/é"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

@@ -5,9 +5,12 @@ shard holds each slot. Balancing reads only the load of each slot, and growing
 or rebalancing edits the map: records of slots that stay do not move.
 
 Equal texts share a slot, so copies of a text meet in one shard. A slot whose
-load exceeds a shard's fair share (say, a text that fills a third of the
-corpus) is cut into parts by document id, and each part is placed by itself.
-NULL texts count as empty; an empty table gives an empty result.
+bytes exceed a shard's fair share is cut into parts by another hash of the text,
+and each part is placed by itself. Only a text whose copies alone exceed that
+share is spread over the parts, by document id.
+
+NULL texts count as empty. Repeated rows are records of their own. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,13 +18,16 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.text_columns import utf8_bytes
+from starmart.sources.star_io import list_folders, path_exists
 
 SLOTS = 8192
-SLOT_MAP = "version int, slot int, parts int, part int, shard int, load_bytes long, load_rows long"
+SLOT_MAP = "version int, slot int, parts int, part int, shard int, load_bytes long, load_rows long, spread array<long>"
+NUMBERED_ROWS = 100_000
+"""Records, about, that one task numbers."""
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,8 @@ class Slot:
     load_bytes: int
     load_rows: int
     shard: int = -1
+    spread: tuple[int, ...] = ()
+    """Keys of the slot's texts that are too large for one shard."""
 
 
 def record_size(text: Column) -> Column:
@@ -46,24 +54,38 @@ def slot_column(text: Column, slots: int = SLOTS) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(slots)).cast("int")
 
 
-def part_column(doc_id: Column, parts: Column) -> Column:
-    """The part of a heavy slot that a record belongs to."""
-    return F.pmod(F.xxhash64(doc_id, F.lit("part")), parts).cast("int")
+def text_key(text: Column) -> Column:
+    """What equal texts share, independent of their slot."""
+    return F.xxhash64(F.coalesce(text, F.lit("")), F.lit("key"))
+
+
+def part_column(slots: list[Slot]) -> Column:
+    """The part of its slot that a record (doc_id, home, key) belongs to; 0 where the slot is whole."""
+    cut = {s.slot: s for s in slots if s.parts > 1}
+    if not cut:
+        return F.lit(0)
+    parts = F.element_at(F.create_map(*[F.lit(x) for s in cut.values() for x in (s.slot, s.parts)]), F.col("home"))
+    spread = sorted({key for s in cut.values() for key in s.spread})
+    by = F.when(F.col("key").isin(spread), F.xxhash64("doc_id", F.lit("part"))).otherwise(F.col("key")) if spread else F.col("key")
+    return F.when(F.col("home").isin(list(cut)), F.pmod(by, parts)).otherwise(0).cast("int")
 
 
 def slot_loads(records: DataFrame, shards: int) -> list[Slot]:
-    """Bytes and rows of every slot of ``records`` (doc_id, size, home). At most a few thousand rows reach the driver."""
+    """Bytes and rows of every slot of ``records`` (doc_id, size, home, key). At most a few thousand rows reach the driver."""
     total = F.sum("size").alias("b"), F.count("*").alias("n")
     loads = [Slot(r.home, 1, 0, r.b, r.n) for r in records.groupBy("home").agg(*total).collect()]
-    fair_bytes = max(1, sum(s.load_bytes for s in loads) // shards)
-    fair_rows = max(1, sum(s.load_rows for s in loads) // shards)
-    parts = {s.slot: 4 * max(-(-s.load_bytes // fair_bytes), -(-s.load_rows // fair_rows)) for s in loads if s.load_bytes > fair_bytes or s.load_rows > max(fair_rows, 1000)}
-    if not parts:
+    fair = max(1, sum(s.load_bytes for s in loads) // shards)
+    heavy = [s for s in loads if s.load_bytes > fair]
+    if not heavy:
         return loads
-    count = F.element_at(F.create_map(*[F.lit(x) for pair in parts.items() for x in pair]), F.col("home"))
-    heavy = records.where(F.col("home").isin(list(parts))).withColumn("parts", count)
-    cut = heavy.groupBy("home", "parts", part_column(F.col("doc_id"), F.col("parts")).alias("part")).agg(*total).collect()
-    return [s for s in loads if s.slot not in parts] + [Slot(r.home, r.parts, r.part, r.b, r.n) for r in cut]
+    cut = records.where(F.col("home").isin([s.slot for s in heavy]))
+    # Fewer texts than shards can each exceed a shard's share.
+    large = cut.groupBy("home", "key").agg(*total).where(F.col("b") > fair).collect()
+    spread = {s.slot: tuple(sorted(r.key for r in large if r.home == s.slot)) for s in heavy}
+    plans = [replace(s, parts=4 * -(-s.load_bytes // fair), spread=spread[s.slot]) for s in heavy]
+    found = cut.groupBy("home", part_column(plans).alias("part")).agg(*total).collect()
+    plan = {s.slot: s for s in plans}
+    return [s for s in loads if s.slot not in plan] + [replace(plan[r.home], part=r.part, load_bytes=r.b, load_rows=r.n) for r in found]
 
 
 def balanced_map(loads: list[Slot], shards: int) -> list[Slot]:
@@ -108,7 +130,7 @@ def edited_map(current: list[Slot], loads: list[Slot], shards: int, slack: float
 
 def map_frame(spark: SparkSession, slots: list[Slot], version: int = 1) -> DataFrame:
     """A version of the map as a table; its size is bounded by the number of slots."""
-    return spark.createDataFrame([(version, s.slot, s.parts, s.part, s.shard, s.load_bytes, s.load_rows) for s in slots], SLOT_MAP)
+    return spark.createDataFrame([(version, s.slot, s.parts, s.part, s.shard, s.load_bytes, s.load_rows, list(s.spread)) for s in slots], SLOT_MAP)
 
 
 def store_map(spark: SparkSession, slots: list[Slot], path: str, version: int) -> None:
@@ -119,46 +141,84 @@ def store_map(spark: SparkSession, slots: list[Slot], path: str, version: int) -
 def read_map(spark: SparkSession, path: str, version: int) -> list[Slot]:
     """A stored version of the map."""
     rows = spark.read.parquet(f"{path}/version={version}").collect()
-    return [Slot(r.slot, r.parts, r.part, r.load_bytes, r.load_rows, r.shard) for r in rows]
+    return [Slot(r.slot, r.parts, r.part, r.load_bytes, r.load_rows, r.shard, tuple(r.spread)) for r in rows]
 
 
 def place(records: DataFrame, slots: list[Slot]) -> DataFrame:
-    """Adds ``part``, ``shard`` and ``slot_start`` (records of the shard in earlier slots) to records with a ``home`` slot."""
-    spark = records.sparkSession
-    start: dict[int, int] = {}
-    rows = []
-    for s in sorted(slots, key=lambda s: (s.shard, s.slot, s.part)):
-        rows.append((s.slot, s.parts, s.part, s.shard, start.get(s.shard, 0)))
-        start[s.shard] = start.get(s.shard, 0) + s.load_rows
-    table = spark.createDataFrame(rows, "home int, parts int, part int, shard int, slot_start long")
-    cut = {s.slot: s.parts for s in slots if s.parts > 1}
-    part = F.lit(0)
-    if cut:
-        parts = F.element_at(F.create_map(*[F.lit(x) for pair in cut.items() for x in pair]), F.col("home"))
-        part = F.when(F.col("home").isin(list(cut)), part_column(F.col("doc_id"), parts)).otherwise(0)
-    return records.withColumn("part", part).join(F.broadcast(table.drop("parts")), ["home", "part"])
-
-
-def shard_documents(docs: DataFrame, shards: int = 16, slots: int = SLOTS) -> DataFrame:
-    """Every document's place: its shard, and its number within the shard, counted from 0 without gaps.
-
-    Shards hold nearly equal bytes. Numbers run slot by slot, so they come from
-    many small sorts and the counts in the map, not from one sort per shard.
+    """Adds ``part`` and ``shard`` to records (doc_id, home, key)."""
+    table = records.sparkSession.createDataFrame([(s.slot, s.part, s.shard) for s in slots], "home int, part int, shard int")
+    return records.withColumn("part", part_column(slots)).join(F.broadcast(table), ["home", "part"])
+
+
+def number_records(placed: DataFrame, slots: list[Slot]) -> DataFrame:
+    """Adds ``slot``, the number of each record within its shard, counted from 0 without gaps.
+
+    Numbers run slot by slot, so they come from many small sorts and the counts
+    in the map. Slots with very many records are numbered in pieces, which are
+    counted first.
+    """
+    pieces = {(s.slot, s.part): -(-s.load_rows // NUMBERED_ROWS) for s in slots}
+    long_slots = {at: n for at, n in pieces.items() if n > 1}
+    counts = {(s.slot, s.part, 0): s.load_rows for s in slots if (s.slot, s.part) not in long_slots}
+    piece = F.lit(0)
+    if long_slots:
+        at = F.struct("home", "part")
+        among = F.element_at(F.create_map(*[x for (home, part), n in long_slots.items() for x in (F.struct(F.lit(home).alias("home"), F.lit(part).alias("part")), F.lit(n))]), at)
+        piece = F.coalesce(F.pmod(F.xxhash64("doc_id", "text_crc32", F.lit("piece")), among), F.lit(0)).cast("int")
+    placed = placed.withColumn("piece", piece)
+    if long_slots:
+        homes = sorted({home for home, _ in long_slots})
+        counted = placed.where(F.col("home").isin(homes)).groupBy("home", "part", "piece").count().collect()
+        counts |= {(r["home"], r["part"], r["piece"]): r["count"] for r in counted if (r["home"], r["part"]) in long_slots}
+    shard_of = {(s.slot, s.part): s.shard for s in slots}
+    filled: dict[int, int] = {}
+    starts = []
+    for (home, part, piece_no), n in sorted(counts.items()):
+        shard = shard_of[home, part]
+        starts.append((home, part, piece_no, filled.get(shard, 0)))
+        filled[shard] = filled.get(shard, 0) + n
+    table = placed.sparkSession.createDataFrame(starts, "home int, part int, piece int, slot_start long")
+    nth = F.row_number().over(Window.partitionBy("home", "part", "piece").orderBy("doc_id", "text_crc32", "size"))
+    return placed.join(F.broadcast(table), ["home", "part", "piece"]).withColumn("slot", F.col("slot_start") + nth - 1)
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The newest version of the map stored at ``path``, 0 if there is none."""
+    names = list_folders(spark, path) if path_exists(spark, path) else []
+    return max((int(name.split("=")[1]) for name in names if name.startswith("version=")), default=0)
+
+
+def current_map(records: DataFrame, shards: int, path: str | None = None) -> list[Slot]:
+    """Which shard holds each slot of ``records``.
+
+    With a ``path``, the newest map stored there is edited for today's loads, so
+    that few slots move, and the edited one is stored as the next version.
     """
+    loads = slot_loads(records, shards)
+    if path is None:
+        return balanced_map(loads, shards)
+    spark = records.sparkSession
+    version = latest_version(spark, path)
+    slots = edited_map(read_map(spark, path, version), loads, shards) if version else balanced_map(loads, shards)
+    store_map(spark, slots, path, version + 1)
+    return slots
+
+
+def shard_documents(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
+    """Every document's place: its shard, and its number within the shard. Shards hold nearly equal bytes."""
+    text = F.col("text")
     records = docs.select(
-        F.col("doc_id"), record_size(F.col("text")).alias("size"),
-        F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"), slot_column(F.col("text"), slots).alias("home"),
+        F.col("doc_id"), record_size(text).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+        slot_column(text, slots).alias("home"), text_key(text).alias("key"),
     )
-    placed = place(records, balanced_map(slot_loads(records, shards), shards))
-    nth = F.expr("row_number() over (partition by home, part order by doc_id, text_crc32, size)")
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-        (F.col("slot_start") + nth - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard"), F.col("home").alias("virtual_slot"),
+    chosen = current_map(records, shards, map_path)
+    return number_records(place(records, chosen), chosen).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), F.col("home").alias("virtual_slot"),
     )
 
 
-def add_shard(docs: DataFrame, shards: int = 16, slots: int = SLOTS) -> DataFrame:
+def add_shard(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """The documents with their own columns in ``row`` and their ``shard``; texts are not shuffled."""
-    kept = docs.select(F.struct("*").alias("row"), F.col("doc_id"), record_size(F.col("text")).alias("size"), slot_column(F.col("text"), slots).alias("home"))
-    loads = slot_loads(kept.drop("row"), shards)
-    return place(kept, balanced_map(loads, shards)).select("row", "shard")
+    text = F.col("text")
+    kept = docs.select(F.struct("*").alias("row"), F.col("doc_id"), record_size(text).alias("size"), slot_column(text, slots).alias("home"), text_key(text).alias("key"))
+    return place(kept, current_map(kept.drop("row"), shards, map_path)).select("row", "shard")

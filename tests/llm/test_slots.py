@@ -17,6 +17,37 @@ def test_numbers_have_no_gaps_and_copies_stay_together(odd_docs, odd_texts):
         numbers[r["shard"]].append(r["slot"])
     assert all(sorted(n) == list(range(len(n))) for n in numbers.values())
     assert sum(r["size"] for r in rows) == sum(len((t or "").encode()) + 1 for _, t in odd_texts)
+    assert slots.shard_documents(odd_docs.limit(0)).count() == 0
+
+
+def test_equal_texts_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(slots, "NUMBERED_ROWS", 50)
+    # Two slots for all texts, so that both exceed a shard's share; 900 texts are empty.
+    texts = [(i, f"text {i // 6} " * 5) for i in range(3000)] + [(i, None if i % 2 else "") for i in range(900)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = slots.shard_documents(docs, shards=8, slots=2).collect()
+    shards = defaultdict(set)
+    numbers, size = defaultdict(list), defaultdict(int)
+    for r in rows:
+        shards[r["text_crc32"]].add(r["shard"])
+        numbers[r["shard"]].append(r["slot"])
+        size[r["shard"]] += r["size"]
+    assert len(shards) == 501 and all(len(s) == 1 for s in shards.values())
+    assert all(sorted(n) == list(range(len(n))) for n in numbers.values())
+    assert len(size) == 8 and max(size.values()) < 1.5 * min(size.values())
+
+
+def test_a_second_run_edits_the_stored_map(spark, tmp_path):
+    path = str(tmp_path / "map")
+    texts = [(i, f"text number {i} " * 4) for i in range(4000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    first = {r["doc_id"]: r["shard"] for r in slots.shard_documents(docs, shards=8, map_path=path).collect()}
+    again = {r["doc_id"]: r["shard"] for r in slots.shard_documents(docs.where("doc_id < 3900"), shards=8, map_path=path).collect()}
+    assert all(first[i] == shard for i, shard in again.items())
+    grown = {r["doc_id"]: r["shard"] for r in slots.shard_documents(docs, shards=9, map_path=path).collect()}
+    moved = [i for i, shard in grown.items() if shard != first[i]]
+    assert {grown[i] for i in moved if i < 3900} == {8} and len(moved) < 700
+    assert slots.latest_version(spark, path) == 3
 
 
 def test_a_text_that_fills_the_table_is_split(spark):

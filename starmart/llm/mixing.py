@@ -174,3 +174,13 @@ def mixed_documents(docs: DataFrame, share: float = 1.5) -> DataFrame:
     """The mix itself: ``row`` once for each time it is taken, its ``mix_shard``, and ``mix_order`` to read a shard by."""
     planned = plan_mix(docs, share).select("row", "doc_id", F.posexplode("taken_by").alias("time", "mix_shard"))
     return planned.select("row", "mix_shard", F.xxhash64("doc_id", "time", F.lit("order")).alias("mix_order"))
+
+
+def shuffled_mix(docs: DataFrame, share: float = 1.5) -> DataFrame:
+    """The mixed documents with their own columns, shard after shard and in random order within each.
+
+    Written as files, they can be read from first to last. The ranges of shard
+    and order that tasks get have equal sizes, however few shards there are.
+    """
+    ordered = ["mix_shard", "mix_order"]
+    return mixed_documents(docs, share).repartitionByRange(*ordered).sortWithinPartitions(*ordered).select("row.*")

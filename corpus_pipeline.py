@@ -4,6 +4,10 @@ Each stage takes the session, the documents that the stage before kept, and the
 folder of the input tables. ``run`` writes every stage's documents as Parquet
 into the shared folder and reads them back for the next, so a lost executor
 never repeats more than one stage.
+
+Every stage takes documents without a text or an id, repeated rows, and columns
+of any names; an empty table passes all stages as an empty table. A document
+without a text fails the quality rules, and of repeated rows one stays.
 """
 
 from __future__ import annotations
@@ -30,8 +34,8 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes documents by their source's weight; one that is taken twice has two rows."""
-    return mixing.mixed_documents(docs).select("row.*")
+    """Takes documents by their source's weight, in the mix's random order; one that is taken twice has two rows."""
+    return mixing.shuffled_mix(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

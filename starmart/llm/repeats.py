@@ -11,7 +11,7 @@ the samples at hand gives the longest match at each place. Where it reaches 400
 bytes, the bytes are marked.
 
 Equal contexts are counted first and indexed once, so copies cost little. A
-hash with more contexts than an index may hold (the edges of a passage that a
+hash with more bytes of contexts than an index may hold (the edges of a passage that a
 third of all texts share) does not go to one task: its windows are hashed and
 counted by a shuffle, exactly. So no task needs more memory than for its longest
 text and one index, whose size is bounded in bytes.
@@ -35,7 +35,9 @@ from starmart.sources.storage import fresh_folder
 
 GRAM = 32
 INDEX_BYTES = 512 << 10
-"""Bytes of contexts that share one index. If the contexts of one hash have more, their windows are counted instead."""
+"""Bytes of contexts that share one index, unless those of one hash have more by themselves."""
+MOST_INDEXED = 2 << 20
+"""Bytes of different contexts under one hash that a task indexes; the windows of more are counted."""
 PART_BYTES = 1 << 20
 """Bytes of texts whose windows a task files at once."""
 LONGEST_CONTEXT = 4096
@@ -175,18 +177,20 @@ def _context_bytes(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _covered_runs(contexts: DataFrame, length: int) -> DataFrame:
-    """Runs that the index finds in contexts (gram, context, bytes): ``start`` and ``end`` within the context."""
+    """Runs that the index finds in contexts (gram, context, bytes): ``start`` and ``end`` within the context.
+
+    A context's hash stands for its bytes, so it also fixes the least hash it is filed under.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in byte_groups(batches, "gram", "bytes", INDEX_BYTES):
             data, first = _context_bytes(table)
             text, start, end = _runs(repeated_windows(data, first, length), first, length)
-            found = table.select(["gram", "context"]).take(pa.array(text)).combine_chunks()
             if len(text):
-                yield pa.record_batch({"gram": found.column("gram").chunk(0), "context": found.column("context").chunk(0), "start": start, "end": end})
+                yield pa.record_batch({"context": table.column("context").to_numpy()[text], "start": start.astype(np.int32), "end": end.astype(np.int32)})
 
     ordered = contexts.repartition("gram").sortWithinPartitions("gram", "context")
-    return ordered.mapInArrow(index, "gram long, context long, start long, end long")
+    return ordered.mapInArrow(index, "context long, start int, end int")
 
 
 def _counted_runs(contexts: DataFrame, length: int) -> DataFrame:
@@ -203,12 +207,12 @@ def _counted_runs(contexts: DataFrame, length: int) -> DataFrame:
                 at, text = at[inside], text[inside]
                 yield pa.record_batch({
                     "window": range_hashes(prefix_hashes(data), at, at + length).view(np.int64),
-                    "gram": table.column("gram").to_numpy()[text], "context": table.column("context").to_numpy()[text], "start": at - first[text],
+                    "context": table.column("context").to_numpy()[text], "start": (at - first[text]).astype(np.int32),
                 })
 
-    rows = contexts.mapInArrow(windows, "window long, gram long, context long, start long")
+    rows = contexts.mapInArrow(windows, "window long, context long, start int")
     repeated = rows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    return rows.join(repeated, "window").select("gram", "context", "start", (F.col("start") + length).alias("end"))
+    return rows.join(repeated, "window").select("context", "start", (F.col("start") + length).alias("end"))
 
 
 def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -243,13 +247,13 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     same_row = F.expr("doc_id <=> asked_id")
     taken = texts.join(asked.withColumnRenamed("doc_id", "asked_id"), "text_key").where(same_row).select(F.col("text").cast("binary").alias("bytes"), F.explode("asked").alias("c"))
     cut = taken.select("c.gram", "c.context", F.expr("substring(bytes, cast(c.start + 1 as int), cast(c.end - c.start as int))").alias("bytes")).dropDuplicates(["gram", "context"])
-    common = shared.where("differ").groupBy("gram").agg(F.sum(F.col("at.end") - F.col("at.start")).alias("size")).where(F.col("size") > INDEX_BYTES).select("gram")
+    common = shared.where("differ").groupBy("gram").agg(F.sum(F.col("at.end") - F.col("at.start")).alias("size")).where(F.col("size") > MOST_INDEXED).select("gram")
     runs = _covered_runs(cut.join(common, "gram", "left_anti"), length)
     if common.limit(1).count():
         runs = runs.unionByName(_counted_runs(cut.join(common, "gram", "left_semi"), length))
-    runs = runs.groupBy("gram", "context").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("at.end") - F.col("at.start")).alias("end")))
-    marks = shared.join(runs, ["gram", "context"], "left").select("gram", "context", F.when(F.col("n") > 1, whole).otherwise(F.col("runs")).alias("runs")).where("runs is not null")
+    runs = runs.groupBy("context").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("at.end") - F.col("at.start")).cast("int").alias("end")))
+    marks = shared.join(runs, "context", "left").select("gram", "context", F.when(F.col("n") > 1, whole).otherwise(F.col("runs")).alias("runs")).where("runs is not null")
     placed = filed.join(marks, ["gram", "context"]).select("text_key", F.expr("transform(runs, r -> struct(start + r.start as start, start + r.end as end))").alias("ranges"))
     return placed.groupBy("text_key").agg(F.flatten(F.collect_set("ranges")).alias("ranges"))
 

@@ -30,6 +30,7 @@ def test_every_repeated_byte_goes(odd_docs, odd_texts):
 
 def test_common_contexts_are_counted_exactly(odd_docs, odd_texts, monkeypatch):
     monkeypatch.setattr(repeats, "INDEX_BYTES", 300)
+    monkeypatch.setattr(repeats, "MOST_INDEXED", 300)
     monkeypatch.setattr(repeats, "LONGEST_CONTEXT", 50)
     assert Counter(map(tuple, repeats.repeat_report(odd_docs, 100).collect())) == expected(odd_texts, 100)
     assert repeats.repeat_report(odd_docs.limit(0)).count() == 0

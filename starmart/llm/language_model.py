@@ -164,12 +164,18 @@ class Model:
         return two.astype(np.float32), one.astype(np.float32), total.astype(np.float32)
 
 
-def _rows_summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of the values that belong to the same row, with the rows."""
-    order = np.argsort(rows, kind="stable")
-    sorted_rows = rows[order]
-    head = np.flatnonzero(np.append(True, sorted_rows[1:] != sorted_rows[:-1]))
-    return sorted_rows[head], np.add.reduceat(values[order], head)
+def _summed_by(units: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """Sums of the rows of ``values`` that belong to each unit."""
+    columns = np.ascontiguousarray(values.T, dtype=np.float64)
+    return np.stack([np.bincount(units, column, count) for column in columns], axis=1)
+
+
+def _sigmoid(scores: np.ndarray) -> np.ndarray:
+    """In place. A score far below 0 overflows to a chance of 0."""
+    with np.errstate(over="ignore"):
+        np.exp(np.negative(scores, out=scores), out=scores)
+    scores += 1
+    return np.reciprocal(scores, out=scores)
 
 
 class Trainer:
@@ -192,28 +198,32 @@ class Trainer:
 
     def _step(self, two: np.ndarray, one: np.ndarray, real: np.ndarray) -> None:
         vectors, outputs, places, bias = self.values
-        drawn = np.minimum(np.searchsorted(self.noise_ends, self.rng.random(NOISE) * self.noise_ends[-1]), len(bias) - 1)
-        from_two, from_one = vectors[two], vectors[one]
-        predicted = from_two @ places[0] + from_one @ places[1]
-        real_out, noise_out = outputs[real], outputs[drawn]
-        real_score = np.einsum("ij,ij->i", predicted, real_out) + bias[real] - self.log_noise[real]
-        noise_score = predicted @ noise_out.T + (bias[drawn] - self.log_noise[drawn])
-        real_error = -1 / (1 + np.exp(np.clip(real_score, -30, 30)))
-        noise_error = 1 / (1 + np.exp(-np.clip(noise_score, -30, 30)))
-        to_predicted = real_error[:, None] * real_out + noise_error @ noise_out
-        context_rows, context_grads = _rows_summed(np.concatenate((two, one)), np.concatenate((to_predicted @ places[0].T, to_predicted @ places[1].T)))
-        output_rows, output_grads = _rows_summed(
-            np.concatenate((real, drawn)),
-            np.column_stack((np.concatenate((real_error[:, None] * predicted, noise_error.T @ predicted)), np.concatenate((real_error, noise_error.sum(axis=0))))))
-        self._update(0, context_rows, context_grads)
-        self._update(1, output_rows, output_grads[:, :-1])
-        self._update(2, slice(None), np.stack((from_two.T @ to_predicted, from_one.T @ to_predicted)))
-        self._update(3, output_rows, output_grads[:, -1])
-
-    def _update(self, which: int, rows: np.ndarray | slice, grads: np.ndarray) -> None:
-        grads = grads / np.float32(self.batch)
-        self.squares[which][rows] += grads * grads
-        self.values[which][rows] -= self.rate * grads / np.sqrt(self.squares[which][rows])
+        count = len(bias)
+        drawn = np.minimum(np.searchsorted(self.noise_ends, self.rng.random(NOISE) * self.noise_ends[-1]), count - 1)
+        # Fewer units than tokens: each unit goes through the matrices once.
+        predicted = (vectors @ places[0]).take(two, axis=0)
+        predicted += (vectors @ places[1]).take(one, axis=0)
+        real_out, noise_out = outputs.take(real, axis=0), outputs[drawn]
+        real_score = np.einsum("ij,ij->i", predicted, real_out) + (bias - self.log_noise)[real]
+        noise_score = predicted @ noise_out.T
+        noise_score += (bias - self.log_noise)[drawn]
+        real_error, noise_error = _sigmoid(real_score) - 1, _sigmoid(noise_score)
+        real_out *= real_error[:, None]
+        to_predicted = noise_error @ noise_out
+        to_predicted += real_out
+        from_two, from_one = (_summed_by(units, to_predicted, count).astype(np.float32) for units in (two, one))
+        to_outputs = _summed_by(real, real_error[:, None] * predicted, count)
+        np.add.at(to_outputs, drawn, noise_error.T @ predicted)
+        to_bias = np.bincount(real, real_error, count) + np.bincount(drawn, noise_error.sum(axis=0), count)
+        self._update(0, from_two @ places[0].T + from_one @ places[1].T)
+        self._update(1, to_outputs)
+        self._update(2, np.stack((vectors.T @ from_two, vectors.T @ from_one)))
+        self._update(3, to_bias)
+
+    def _update(self, which: int, grads: np.ndarray) -> None:
+        grads = (grads / self.batch).astype(np.float32)
+        self.squares[which] += grads * grads
+        self.values[which] -= np.float32(self.rate) * grads / np.sqrt(self.squares[which])
 
 
 def train_model(texts: DataFrame, units: Units, unit_counts: np.ndarray) -> Model:

@@ -1,4 +1,4 @@
-"""Competition rank of the first rows of a top-k report.
+"""Ranks without a single task over every row: of a top-k report, and of a whole table.
 
 ``RANK() OVER (ORDER BY x)`` with no partitioning runs in a single task
 over every row. A report that shows only its first ``k`` rows needs the
@@ -7,14 +7,21 @@ number of rows that sort strictly before it. So the ``k`` rows are taken
 with a distributed top-k, and their ranks come from one distributed,
 map-side combined count per distinct shown value. Nothing but the ``k``
 shown rows ever reaches the driver.
+
+Where every row needs its place, the table is split into ranges of the order.
+Places within a range are shifted by the rows of the ranges before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.sources.star_io import write_table
+
 
 def top_k_with_rank(
     stats: DataFrame,
@@ -50,3 +57,25 @@ def top_k_with_rank(
     schema = T.StructType(stats.schema.fields + [T.StructField(rank_name, T.IntegerType(), True)])
     stats.unpersist()
     return stats.sparkSession.createDataFrame(rows, schema)
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], value: str, work_dir: str) -> DataFrame:
+    """Adds ``row_number``, ``running`` and ``total``: each row's place, the sum of ``value`` up to it and that of all.
+
+    ``order`` must tell any two rows apart. The ranges are drawn from a sample, so
+    they are written to ``work_dir``: a task that is run again finds the same ones.
+    """
+    write_table(df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), work_dir)
+    ranges = df.sparkSession.read.parquet(work_dir)
+    # One row per range, as many as there are shuffle partitions.
+    sums = ranges.groupBy("range").agg(F.count("*").alias("n"), F.sum(value).alias("v"))
+    before = Window.partitionBy().orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(
+        "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
+        F.coalesce(F.sum("v").over(before), F.lit(0)).alias("sum_before"), F.sum("v").over(Window.partitionBy()).alias("total"),
+    )
+    within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.join(F.broadcast(sums), "range").select(
+        *df.columns, (F.count("*").over(within) + F.col("rows_before")).alias("row_number"),
+        (F.sum(value).over(within) + F.col("sum_before")).alias("running"), "total",
+    )

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from starmart.models import forecasting, learning
 from starmart.operators import cleaning
 from starmart.operators.modelling import Star, build_star
-from starmart.plans import analytics, assortment, diagnostics, geography, places, review_text, service
+from starmart.plans import analytics, assortment, diagnostics, geography, places, review_text, sales, service
 from starmart.schemas import ALL_RAW_TABLES, RAW_KEYS, STAR_TABLES
+from starmart.sources import privacy, publishing
 from starmart.sources.raw import check_required_columns, discover_raw_schemas, join_path, read_raw_tables
-from starmart.sources.star_io import read_table, write_partitioned, write_star
+from starmart.sources.star_io import read_table, write_partitioned, write_star, write_table
 from starmart.sources.storage import fresh_folder
 
 
@@ -242,6 +243,20 @@ def fulfilment_stage_times_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return service.fulfilment_stage_times(s.clean_orders, s.clean_order_items)
 
 
+def daily_order_backlog_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return service.daily_order_backlog(load_star(spark, raw_dir).clean_orders)
+
+
+def sales_cube_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The cube, written as a table to a fresh folder under the shared work folder."""
+    s = load_star(spark, raw_dir)
+    return sales.write_sales_cube(spark, sales.sales_cube(s.fact_orders, s.dim_customer, s.dim_product), fresh_folder(spark, "sales-cube"))
+
+
+def product_abc_classes_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.product_abc_classes(load_star(spark, raw_dir).fact_orders, fresh_folder(spark, "ranked-products"))
+
+
 def seller_review_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return service.seller_review_trend(load_star(spark, raw_dir).fact_orders)
 
@@ -356,6 +371,28 @@ def build_star_warehouse_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build_star_warehouse(spark, raw_dir, fresh_folder(spark, "star"))
 
 
+def publish_checked_warehouse(spark: SparkSession, raw_dir: str, root: str, max_failed_pct: float = 1) -> DataFrame:
+    """Build the warehouse aside and publish it under ``root`` if its fact passes every check; see ``publishing``."""
+    raw = read_raw_tables(spark, raw_dir)
+    check_required_columns(raw)
+    return publishing.publish_checked_warehouse(build_star(raw).tables(), root, max_failed_pct)
+
+
+def publish_checked_warehouse_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The first publication of a warehouse, in a fresh folder under the shared work folder."""
+    return publish_checked_warehouse(spark, raw_dir, fresh_folder(spark, "published"))
+
+
+def anonymise_inactive_persons_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A customer dimension and a person history, written to a fresh folder and then anonymised."""
+    s = load_star(spark, raw_dir)
+    folder = fresh_folder(spark, "anonymised")
+    customer_dir, history_dir = join_path(folder, "dim_customer"), join_path(folder, "dim_person_history")
+    write_table(s.dim_customer, customer_dir)
+    places.write_person_history(spark, places.dim_person_history(s.clean_orders, s.dim_customer), history_dir)
+    return privacy.anonymise_inactive_persons(spark, customer_dir, s.clean_orders, history_dir)
+
+
 def quarantine_raw_rejects(spark: SparkSession, raw_dir: str, quarantine_dir: str) -> DataFrame:
     """Write every raw row cleaning drops to a quarantine table partitioned by source.
 

@@ -773,6 +773,81 @@ FROM runs r JOIN numbered p ON p.customer_unique_id = r.customer_unique_id AND p
 WINDOW v AS (PARTITION BY r.customer_unique_id ORDER BY r.first_n)
 """
 
+DAILY_ORDER_BACKLOG_SQL = STAR + f""",
+taken AS (
+  SELECT DISTINCT order_id, order_purchase_timestamp::DATE AS purchased, {_ts('order_delivered_carrier_date')}::DATE AS handed_over,
+         order_delivered_customer_date::DATE AS delivered, order_estimated_delivery_date::DATE AS due
+  FROM clean_orders
+  WHERE lower({_trim('order_status')}) NOT IN ('canceled', 'unavailable')
+    AND NOT (lower({_trim('order_status')}) = 'delivered' AND order_delivered_customer_date IS NULL)
+),
+days AS (SELECT unnest(generate_series(min(purchased), max(purchased), INTERVAL 1 DAY))::DATE AS day FROM taken)
+SELECT day, count(order_id) AS open_orders, count(order_id) FILTER (handed_over IS NULL OR handed_over > day) AS at_seller,
+       count(order_id) FILTER (handed_over <= day) AS with_carrier, count(order_id) FILTER (due <= day) AS overdue_orders,
+       count(order_id) FILTER (delivered IS NULL) AS never_delivered
+FROM days LEFT JOIN taken ON purchased <= day AND (delivered IS NULL OR delivered > day)
+GROUP BY day ORDER BY day
+"""
+
+SALES_CUBE_SQL = STAR + f""",
+sold AS (
+  SELECT f.*, c.customer_state, c.customer_unique_id, p.product_category_en
+  FROM delivered f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id LEFT JOIN dim_product p ON f.product_id = p.product_id
+)
+SELECT grouping(year) = 0 AS by_month, grouping(customer_state) = 0 AS by_state, grouping(product_category_en) = 0 AS by_category,
+       year, month, customer_state, product_category_en, count(*) AS item_rows, {_sum('total_value')} AS revenue,
+       count(DISTINCT order_id) AS order_count, count(DISTINCT customer_unique_id) AS person_count
+FROM sold
+GROUP BY GROUPING SETS ((), (year, month), (customer_state), (product_category_en), (year, month, customer_state),
+         (year, month, product_category_en), (customer_state, product_category_en), (year, month, customer_state, product_category_en))
+HAVING count(*) > 0
+"""
+
+PRODUCT_ABC_CLASSES_SQL = STAR + """,
+products AS (
+  SELECT product_id, round(coalesce(sum(try_cast(total_value AS DECIMAL(38,10))), 0), 2)::DECIMAL(38,2) AS revenue
+  FROM delivered GROUP BY product_id
+),
+ranked AS (
+  SELECT *, row_number() OVER w AS revenue_rank, sum(greatest(revenue, 0)) OVER w AS running, sum(greatest(revenue, 0)) OVER () AS total
+  FROM products WINDOW w AS (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING)
+),
+shares AS (SELECT *, CASE WHEN total = 0 THEN 100 ELSE running::DOUBLE * 100 / total::DOUBLE END AS cumulative_pct FROM ranked),
+placed AS (SELECT *, lag(cumulative_pct, 1, 0) OVER (ORDER BY revenue_rank) AS before FROM shares)
+SELECT product_id, revenue::DOUBLE AS revenue, revenue_rank, cumulative_pct,
+       CASE WHEN before < 80 THEN 'A' WHEN before < 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM placed ORDER BY revenue_rank
+"""
+
+PUBLISH_CHECKED_WAREHOUSE_SQL = STAR + """,
+failures AS (
+  SELECT unnest(['customer_known', 'product_known', 'seller_known', 'freight_valid', 'delivery_after_purchase']) AS check_name,
+         unnest([customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM dim_customer WHERE customer_id IS NOT NULL),
+                 product_id IS NULL OR product_id NOT IN (SELECT product_id FROM dim_product WHERE product_id IS NOT NULL),
+                 seller_id IS NULL OR seller_id NOT IN (SELECT seller_id FROM dim_seller WHERE seller_id IS NOT NULL),
+                 freight_value IS NULL OR NOT isfinite(freight_value) OR freight_value < 0,
+                 coalesce(order_delivered_customer_date < order_purchase_timestamp, false)]) AS failed
+  FROM fact_orders
+),
+checks AS (SELECT check_name, count(*) AS fact_rows, count(*) FILTER (failed) AS failed_rows FROM failures GROUP BY check_name)
+SELECT *, failed_rows * 100 <= fact_rows AS passed, bool_and(failed_rows * 100 <= fact_rows) OVER () AS published FROM checks
+"""
+
+ANONYMISE_INACTIVE_PERSONS_SQL = STAR + """,
+months AS (
+  SELECT customer_id, max(year(order_purchase_timestamp) * 12 + month(order_purchase_timestamp)) AS last_month FROM clean_orders GROUP BY customer_id
+),
+inactive AS (
+  SELECT customer_unique_id FROM dim_customer JOIN months USING (customer_id) WHERE customer_unique_id IS NOT NULL
+  GROUP BY customer_unique_id HAVING max(last_month) <= (SELECT max(last_month) FROM months) - 24
+)
+SELECT c.customer_id, CASE WHEN i.customer_unique_id IS NULL THEN c.customer_unique_id END AS customer_unique_id,
+       CASE WHEN i.customer_unique_id IS NULL THEN c.customer_zip_code_prefix END AS customer_zip_code_prefix,
+       CASE WHEN i.customer_unique_id IS NULL THEN c.customer_city END AS customer_city,
+       c.customer_state, i.customer_unique_id IS NOT NULL AS anonymised
+FROM dim_customer c LEFT JOIN inactive i ON c.customer_unique_id = i.customer_unique_id
+"""
+
 # Name of each job's reference statement.
 REFERENCE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
@@ -835,4 +910,9 @@ REFERENCE_SQL = {
     "category_price_bands": CATEGORY_PRICE_BANDS_SQL,
     "review_word_scores": REVIEW_WORD_SCORES_SQL,
     "dim_person_history": DIM_PERSON_HISTORY_SQL,
+    "daily_order_backlog": DAILY_ORDER_BACKLOG_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "product_abc_classes": PRODUCT_ABC_CLASSES_SQL,
+    "publish_checked_warehouse": PUBLISH_CHECKED_WAREHOUSE_SQL,
+    "anonymise_inactive_persons": ANONYMISE_INACTIVE_PERSONS_SQL,
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.casts import lenient_timestamp
+from starmart.functions.casts import lenient_timestamp, trimmed
 from starmart.functions.money import round_half_up
 from starmart.operators.measures import final_avg, sum_parts
 from starmart.plans.analytics import delivered_rows
@@ -101,3 +101,42 @@ def seller_review_trend(fact: DataFrame) -> DataFrame:
         round_half_up(F.col("avg_review_score") - F.lag("avg_review_score").over(before), 2).alias("score_change"),
         round_half_up(F.col("late_rate_pct") - F.lag("late_rate_pct").over(before), 2).alias("late_rate_change"),
     ).orderBy("seller_id", "year", "month")
+
+
+def daily_order_backlog(clean_orders: DataFrame) -> DataFrame:
+    """For every day, orders open at its end: at the seller, with the carrier, overdue, or never delivered.
+
+    Canceled and unavailable orders are left out, and delivered ones without a
+    delivery time. Each order adds one on the day it enters a state and takes it
+    back on the day it is delivered; the counts are running sums of those
+    changes, so the work after the first aggregation grows with days alone.
+    """
+    status = F.coalesce(F.lower(trimmed("order_status")), F.lit(""))
+    kept = clean_orders.where(~status.isin("canceled", "unavailable") & ~((status == "delivered") & F.col("order_delivered_customer_date").isNull()))
+    orders = kept.select(
+        "order_id",
+        F.to_date("order_purchase_timestamp").alias("purchased"),
+        F.to_date(lenient_timestamp("order_delivered_carrier_date")).alias("handed_over"),
+        F.to_date("order_delivered_customer_date").alias("delivered"),
+        F.to_date("order_estimated_delivery_date").alias("due"),
+    ).dropDuplicates(["order_id"])
+    counts = {
+        "open_orders": F.col("purchased"),
+        "with_carrier": F.when(F.col("handed_over").isNotNull(), F.greatest("purchased", "handed_over")),
+        "overdue_orders": F.when(F.col("due").isNotNull(), F.greatest("purchased", "due")),
+        "never_delivered": F.when(F.col("delivered").isNull(), F.col("purchased")),
+    }
+    # A state that would start on or after the day of delivery never shows at the end of a day.
+    changes = []
+    for name, start in counts.items():
+        shows = start.isNotNull() & (F.col("delivered").isNull() | (start < F.col("delivered")))
+        for day, change in ((start, 1), (F.col("delivered"), -1)):
+            changes.append(F.struct(F.when(shows, day).alias("day"), F.lit(name).alias("name"), F.lit(change).alias("change")))
+    daily = orders.select(F.inline(F.array(*changes))).where("day is not null").groupBy("day").agg(
+        *[F.sum(F.when(F.col("name") == name, F.col("change"))).alias(name) for name in counts]
+    )
+    days = orders.agg(F.min("purchased").alias("a"), F.max("purchased").alias("b")).select(F.explode(F.sequence("a", "b")).alias("day"))
+    so_far = Window.partitionBy().orderBy("day")  # one row per calendar day
+    running = days.join(daily, "day", "left").select("day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in counts])
+    at_seller = (F.col("open_orders") - F.col("with_carrier")).alias("at_seller")
+    return running.select("day", "open_orders", at_seller, "with_carrier", "overdue_orders", "never_delivered").orderBy("day")

@@ -190,12 +190,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` on any Hadoop-compatible file system."""
+    """Names of the sub-folders of ``path`` on any Hadoop-compatible file system, without hidden ones (``_`` or ``.``)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    names = (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:

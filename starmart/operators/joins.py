@@ -55,3 +55,13 @@ def join_splitting_hot_keys(
     cold = left.filter(~is_hot | F.col(key).isNull()).join(right.filter(~is_hot), key, how)
     warm = left.filter(is_hot).join(F.broadcast(hot_right), key, how)
     return cold.unionByName(warm)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, parts: int = 16) -> DataFrame:
+    """Inner join of ``rows`` with a much smaller ``lookup``, with each key in up to ``parts`` tasks.
+
+    A hash of ``spread_by`` picks the part of a row, and ``lookup`` is repeated for
+    every part, so a key with a third of all rows does not end in one task.
+    """
+    repeated = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("_part", F.pmod(F.hash(spread_by), F.lit(parts))).join(repeated, [key, "_part"]).drop("_part")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import day_diff
 from starmart.functions.money import exact_avg, exact_sum, round_half_up
+from starmart.operators.joins import join_salted
 from starmart.operators.measures import final_avg, final_decimal, final_sum, merge_parts, sum_exceeds, sum_parts
 from starmart.operators.ranking import top_k_with_rank
 
@@ -526,13 +527,13 @@ def repeat_purchase_rate(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def customer_rfm(fact: DataFrame, dim_customer: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Recency, frequency and monetary value per person over delivered orders.
 
-    ``as_of`` defaults to the day after the latest delivered purchase date
-    among the rows used: a scalar subquery, a distributed max that Spark
-    evaluates once within the same plan.
+    ``as_of`` defaults to the day after the latest delivered purchase date of
+    the fact: a scalar subquery, a distributed max that Spark evaluates once
+    within the same plan.
     """
     orders = _person_orders(fact, dim_customer)
     if as_of is None:
-        as_of_date = orders.agg(F.date_add(F.max(F.to_date("last_ts")), 1)).scalar()
+        as_of_date = delivered_rows(fact).agg(F.date_add(F.max(F.to_date("order_purchase_timestamp")), 1)).scalar()
     else:
         as_of_date = F.lit(as_of)
     g = orders.groupBy("customer_unique_id").agg(
@@ -695,7 +696,7 @@ def seller_customer_state_flows(fact: DataFrame, dim_seller: DataFrame, dim_cust
         F.sum("delivery_days").alias("dd_sum"),
         F.count("delivery_days").alias("dd_n"),
     )
-    with_seller = per_seller_order.join(dim_seller.select("seller_id", "seller_state"), "seller_id")
+    with_seller = join_salted(per_seller_order, dim_seller.select("seller_id", "seller_state"), "seller_id", spread_by="order_id")
     located = with_seller.join(dim_customer.select("customer_id", "customer_state"), "customer_id")
     # Keyed by customer id too, so this grouping reuses the join's partitioning;
     # an order counts once per state pair however many sellers it had there.

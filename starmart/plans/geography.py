@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import number_text
+from starmart.operators.joins import join_salted
 from starmart.operators.measures import final_avg, final_sum, sum_parts
 from starmart.plans.analytics import delivered_rows
 
@@ -106,7 +107,7 @@ def freight_by_distance(
     weights = dim_product.select(
         "product_id", F.when(F.col("product_weight_g") > 0, F.col("product_weight_g") / 1000.0).alias("kg")
     )
-    placed = rows.join(customers, "customer_id").join(sellers, "seller_id").join(weights, "product_id", "left")
+    placed = join_salted(rows.join(customers, "customer_id"), sellers, "seller_id", spread_by="order_id").join(weights, "product_id", "left")
     km = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     banded = placed.select(
         distance_band(km).alias("distance_band"),

@@ -441,8 +441,7 @@ CUSTOMER_RFM_SQL = STAR + f"""
 SELECT c.customer_unique_id, min(f.order_purchase_timestamp) AS first_purchase,
        max(f.order_purchase_timestamp) AS last_purchase,
        date_diff('day', max(f.order_purchase_timestamp)::DATE,
-         (SELECT max(f2.order_purchase_timestamp)::DATE + 1 FROM delivered f2
-          JOIN dim_customer c2 ON f2.customer_id = c2.customer_id))::INTEGER AS recency_days,
+         (SELECT max(order_purchase_timestamp)::DATE + 1 FROM delivered))::INTEGER AS recency_days,
        count(DISTINCT f.order_id) AS frequency, {_sum('f.total_value')} AS monetary,
        {_sum('f.total_value')} / count(f.total_value) AS avg_item_value
 FROM delivered f JOIN dim_customer c ON f.customer_id = c.customer_id

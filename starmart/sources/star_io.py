@@ -190,13 +190,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` on any Hadoop-compatible file system, without hidden ones (``_`` or ``.``)."""
+    """Names of the sub-folders of ``path`` on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
-    names = (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-    return sorted(n for n in names if not n.startswith(("_", ".")))
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
@@ -209,7 +208,7 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def export_csv(spark: SparkSession, in_dir: str, out_dir: str, single_file: bool = False) -> DataFrame:
-    """Export every table folder under ``in_dir`` as headered CSV under ``out_dir``.
+    """Export every table folder under ``in_dir``, hidden ones aside, as headered CSV under ``out_dir``.
 
     Returns ``(table_name, row_count, error)`` per folder. A folder that
     cannot be read or written gets a NULL count and its error, and the
@@ -227,7 +226,7 @@ def export_csv(spark: SparkSession, in_dir: str, out_dir: str, single_file: bool
         except Exception as exc:  # a bad folder must not stop the others
             return (name, None, f"{type(exc).__name__}: {exc}")
 
-    results = concurrently(export, list_folders(spark, in_dir))
+    results = concurrently(export, [name for name in list_folders(spark, in_dir) if not name.startswith(("_", "."))])
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),

@@ -264,7 +264,8 @@ def stream_fact_orders(
     (never read and overwritten in one pass), joined by the fresh rows, and
     only those ``year=/month=`` folders are replaced. The carried rows are
     complete before the first folder goes. A batch that was stopped in between
-    and runs again takes them from there, not from the half-replaced fact.
+    and runs again takes them from there, not from the half-replaced fact. The
+    next batch overwrites them, so staging holds one copy at most.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -287,11 +288,13 @@ def stream_fact_orders(
         wanted = F.lit(False)
         for y, m in months:
             wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-        carry_dir = f"{staging_dir}/_carry/{STAGED_BATCH}={batch_id}"
-        carried_before = path_exists(spark, f"{carry_dir}/_SUCCESS")
+        carry_dir, note_dir = f"{staging_dir}/_carry", f"{staging_dir}/_carried_batch"
+        carried_before = path_exists(spark, note_dir) and not spark.read.schema("id long").parquet(note_dir).where(F.col("id") == batch_id).isEmpty()
         if not carried_before and _has_files(spark, target_dir):
             kept = read_table(spark, target_dir, "fact_orders").filter(wanted).join(keys, "order_id", "left_anti")
             kept.write.mode("overwrite").parquet(carry_dir)
+            # Noted in a file of its own, since not every cluster marks a finished write.
+            spark.range(batch_id, batch_id + 1).coalesce(1).write.mode("overwrite").parquet(note_dir)
             carried_before = True
         if carried_before:
             carried = spark.read.schema(fresh.schema).parquet(carry_dir).select(*fresh.columns)

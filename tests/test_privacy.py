@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from starmart.sources import privacy
-from starmart.sources.star_io import list_folders, write_table
+from starmart.sources.star_io import export_csv, write_table
 from starmart.sources.storage import fresh_folder
 
 CUSTOMERS = [("c1", "old", "01", "a", "SP"), ("c2", "old", "02", "b", "RJ"), ("c3", "back", "03", "c", "SP"), ("c4", "back", "03", "c", "SP"),
@@ -46,7 +46,7 @@ def test_a_rerun_changes_nothing_and_a_later_history_is_cleared(spark):
     for _ in range(2):
         assert run(spark, folder) == AFTER
         assert persons(spark, folder) == ["", "back", "back", "silent"]
-    assert list_folders(spark, folder) == ["dim_customer", "history"]
+    assert [r["table_name"] for r in export_csv(spark, folder, f"{folder}-csv").collect()] == ["dim_customer", "history"]
 
 
 @pytest.mark.parametrize("stop_at", range(1, 9))

@@ -4,12 +4,13 @@ Strict patterns with checks (Luhn digits, number ranges, digit counts) give the
 base spans, which always stand. Beside them, generous generators propose
 overlapping candidates: other spellings of addresses, numbers with any
 separators. Gradient-boosted trees over the format and the context of a
-candidate estimate whether it is of the kind that the strict checks confirm,
-and those above a calibrated threshold are added.
+candidate estimate whether it is valid once its spelling is made plain, and
+those above a calibrated threshold are added.
 
 The trees are fitted on a bounded sample of candidates and then written out as
 one SQL expression, so that documents are searched, scored and reported in one
-pass of built-in functions. A NULL text counts as empty. Without candidates of
+pass of built-in functions. A NULL text counts as empty, and repeated rows are
+reported each. Without candidates of
 both classes no model is fitted and the base spans are the result.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.text_columns import SPANS, let, match_spans, span_text
+from starmart.sources.storage import fresh_folder
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -44,7 +46,7 @@ GENERATORS = (
 CONTEXT = 24
 """Code points before and after a candidate that its features look at."""
 SAMPLE = 20_000
-"""Candidates at most that the trees are fitted and calibrated on."""
+"""Candidates at most that the trees are fitted on."""
 PRECISION = 0.98
 """Share of confirmed candidates among all above the threshold, on those held out."""
 
@@ -114,43 +116,68 @@ def _searched(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", *KINDS, candidates.alias("candidates"))
 
 
-def _tree_sql(node) -> str:
-    """A fitted tree as nested SQL conditions on the features."""
+def _tree_sql(node, inputs) -> str:
+    """A fitted tree as nested SQL conditions on the features, given as SQL."""
     if node.subtreeDepth() == 0:
         return repr(float(node.prediction()))
     split = node.split()
-    return f"if({FEATURES[split.featureIndex()]} <= {float(split.threshold())!r}D, {_tree_sql(node.leftChild())}, {_tree_sql(node.rightChild())})"
+    return f"if({inputs[split.featureIndex()]} <= {float(split.threshold())!r}D, {_tree_sql(node.leftChild(), inputs)}, {_tree_sql(node.rightChild(), inputs)})"
+
+
+def is_personal(kind: Column, value: Column) -> Column:
+    """Whether a candidate is valid of its kind once its spelling is made plain.
+
+    Separators and written-out signs do not count: an address must read as one,
+    a card number pass Luhn's check, and a phone number have 10 to 15 digits in
+    the groups that people write, or a leading plus, and not be a date or an IP.
+    """
+    signs = F.regexp_replace(F.regexp_replace(value, r"\x20?[(\[]at[)\]]\x20?", "@"), r"\x20?[(\[]dot[)\]]\x20?", ".")
+    email = F.replace(signs, F.lit(" "), F.lit("")).rlike(r"^[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++$")
+    parts = F.split(value, "[.:]")
+    ip = (F.size(parts) == 4) & F.forall(parts, _byte)
+    digits = _digits(value)
+    card = F.length(digits).between(14, 19) & F.call_function("luhn_check", digits)
+    grouped = value.rlike(r"^[+(]|^[0-9]{2,4}(?:[\x20()./-]{1,3}[0-9]{2,4}){2,}$") & ~value.rlike(r"^(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-]|^[0-9]+(?:\.[0-9]+){3}$")
+    phone = F.length(digits).between(10, 15) & grouped
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).otherwise(phone)
 
 
 def fit_filter(searched: DataFrame) -> CandidateFilter | None:
-    """Fits the trees on four fifths of a sample of candidates and calibrates the threshold on the rest."""
-    rows = searched.select("doc_id", F.explode("candidates").alias("c"))
-    features = [F.expr(f).cast("double").alias(f"f{i}") for i, f in enumerate(FEATURES)]
+    """Fits the trees on a sample of four fifths of the candidates and calibrates the threshold on all others.
+
+    The features of all candidates are written once to the shared work folder,
+    so that the texts are not searched again for the calibration.
+    """
+    spark = searched.sparkSession
+    names = [f"f{i}" for i in range(len(FEATURES))]
+    features = [F.expr(f).cast("double").alias(name) for name, f in zip(names, FEATURES, strict=True)]
     draw = F.xxhash64("doc_id", "c.start", "c.kind")
-    sample = rows.select(*features, F.col("c.confirmed").cast("double").alias("label"), draw.alias("draw")).orderBy("draw").limit(SAMPLE).cache()
+    label = F.coalesce(is_personal(F.col("c.kind"), F.col("c.value")), F.lit(False)).cast("double")
+    folder = fresh_folder(spark, "candidates")
+    searched.select("doc_id", F.explode("candidates").alias("c")).select(*features, label.alias("label"), draw.alias("draw")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
     fold = F.pmod("draw", F.lit(5)) == 0
-    classes = {r["label"] for r in sample.where(~fold).select("label").distinct().collect()}
-    if len(classes) < 2:
+    sample = rows.where(~fold).orderBy("draw").limit(SAMPLE).cache()
+    if sample.select("label").distinct().count() < 2:
         sample.unpersist()
         return None
-    names = [f"f{i}" for i in range(len(FEATURES))]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(sample.where(~fold)).select("features", "label")
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(sample).select("features", "label")
     model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(vectors)
-    trees = [f"{w!r}D * ({_tree_sql(t._call_java('rootNode'))})" for t, w in zip(model.trees, model.treeWeights, strict=True)]
-    margin = " + ".join(trees)
-    held = sample.where(fold).select(F.struct(*names).alias("f"), "label")
-    named = margin
-    for i, feature in reversed(list(enumerate(FEATURES))):
-        named = named.replace(feature + " <=", f"f.f{i} <=")
-    bins = held.groupBy(F.floor(F.expr(named) * 50).alias("cell")).agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(F.desc("cell")).collect()
     sample.unpersist()
+    trees = list(zip(model.trees, model.treeWeights, strict=True))
+
+    def margin(inputs: list[str] | tuple[str, ...]) -> str:
+        return " + ".join(f"{weight!r}D * ({_tree_sql(tree._call_java('rootNode'), inputs)})" for tree, weight in trees)
+
+    cell = F.floor(F.expr(margin(names)) * 50).alias("cell")  # margins are bounded, so there are few cells
+    bins = rows.where(fold).groupBy(cell).agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(F.desc("cell")).collect()
     good = n = 0
     threshold = float("inf")
     for b in bins:
         good, n = good + b["good"], n + b["n"]
         if good >= PRECISION * (n + 2):  # few candidates prove little
             threshold = b["cell"] / 50
-    return CandidateFilter(margin, threshold) if threshold < float("inf") else None
+    return CandidateFilter(margin(FEATURES), threshold) if threshold < float("inf") else None
 
 
 def _of_kind(spans: Column, kind: str) -> Column:

@@ -57,3 +57,25 @@ def test_trigram_queries():
     assert secret_scan.trigram_query("(abcd|xyz)?q+") is None
     assert secret_scan.trigram_query("(?:abcd|xyz)[0-9]{3}") == {frozenset({"abc", "bcd"}), frozenset({"xyz"})}
     assert secret_scan.trigram_query("[0-9a-f]+") is None
+
+
+def test_other_spellings_are_added_and_base_spans_stay(spark):
+    # Made up for the test: addresses and numbers of nobody, in strict and in other spellings, and numbers that are none.
+    texts = []
+    for i in range(400):
+        texts += [f"please contact user{i} (at) host{i % 7} (dot) com today", f"mail me{i}@host.org now", f"order {i:05}77{i * 7919 % 10**7:07} shipped",
+                  f"call {200 + i} 555 {1000 + i} soon", f"built 2024-01-{1 + i % 28:02} 10:{i % 60:02}:00 fine", f"phone +1 {200 + i} 555 {1000 + i} ok"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, kind string")
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(docs).collect()}
+    assert all(tuple(found[i])[1:6] == expected(t, PERSONAL) for i, t in enumerate(texts))
+    added = [sum(found[i]["n_added"] > 0 for i in range(k, len(texts), 6)) for k in range(6)]
+    assert added[0] > 380 and added[3] > 380 and added[1] == added[2] == added[4] == added[5] == 0
+    assert found[0]["spans"] == "email:15:41"
+
+
+def test_plain_spelling_decides(spark):
+    cases = [("email", "a (at) b [dot] c", True), ("email", "a@b", False), ("ip", "1:2:3:4", True), ("ip", "1.2.3.400", False), ("ip", "1.2.3.4.5", False),
+             ("card", "4111.1111.1111.1111", True), ("card", "4111.1111.1111.1112", False), ("phone", "(555) 123-4567", True), ("phone", "5551234567", False),
+             ("phone", "2024-01-02 10", False), ("phone", "108.51.216.133", False)]
+    rows = spark.createDataFrame(cases, "kind string, value string, good boolean")
+    assert rows.where(~personal_data.is_personal(rows.kind, rows.value).eqNullSafe(rows.good)).collect() == []

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from starmart.schemas import RAW_SOURCES
 from starmart.sources import raw as raw_io
 
 
@@ -49,3 +50,11 @@ def test_carriage_returns_alone_end_lines(spark):
     path = Path(tempfile.mkdtemp(prefix="starmart-test-"), "old.csv")
     path.write_text("id,text\r1,a\r2,b\r", newline="")
     assert _rows(raw_io.read_raw_csv(spark, str(path), split_bytes=5)) == Counter([("1", "a"), ("2", "b")])
+
+
+def test_ingest_counts_the_records_of_split_files(spark):
+    folder = Path(tempfile.mkdtemp(prefix="starmart-test-"))
+    (folder / "large.csv").write_text(_made_up_export(3, "\n"), newline="")
+    tables, report = raw_io.ingest_raw_sources(spark, str(folder), dict.fromkeys(RAW_SOURCES, "large.csv"), split_bytes=2000)
+    assert {r.source: r.row_count for r in report.collect()} == dict.fromkeys(RAW_SOURCES, 120)
+    assert all(t.rdd.getNumPartitions() > 1 for t in tables.values())
